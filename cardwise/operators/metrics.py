@@ -127,3 +127,61 @@ def metric_bundle(pred: DataFrame, group_cols: list[str] = ("run_id",), exact: b
                     *_threshold_columns(rows, tp, fp, fn, tn),
                     _auc(F.col("P"), F.col("N"), F.col("auc_num")).alias("roc_auc"),
                     _ap(F.col("P"), F.col("ap_num")).alias("avg_precision"))
+
+
+# Reference SQL (DuckDB, over a ``predictions`` view) of what the metrics return.
+
+_LABELLED_SQL = """
+x AS (SELECT run_id, CASE WHEN label = 1 THEN 1 ELSE 0 END AS pos,
+             CASE WHEN prediction = 1 THEN 1 ELSE 0 END AS called,
+             coalesce(score, prediction::DOUBLE) AS s
+      FROM predictions WHERE label IS NOT NULL)"""
+
+THRESHOLD_METRICS_SQL = f"""
+WITH {_LABELLED_SQL},
+c AS (SELECT run_id, count(*)::BIGINT AS rows,
+             sum(pos * called)::BIGINT AS tp, sum((1 - pos) * called)::BIGINT AS fp,
+             sum(pos * (1 - called))::BIGINT AS fn, sum((1 - pos) * (1 - called))::BIGINT AS tn
+      FROM x GROUP BY run_id)
+SELECT run_id, rows, tp, fp, fn, tn,
+       CASE WHEN rows = 0 THEN 0.0 ELSE (tp + tn)::DOUBLE / rows END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""
+
+_RANKED_SQL = f"""
+WITH {_LABELLED_SQL},
+g AS (SELECT run_id, s, sum(pos) AS p, sum(1 - pos) AS n,
+             sum(pos * called) AS tpc, sum((1 - pos) * called) AS fpc
+      FROM x GROUP BY run_id, s),
+c AS (SELECT *, sum(p) OVER w AS tp_i, sum(n) OVER w AS fp_i FROM g
+      WINDOW w AS (PARTITION BY run_id ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+r AS (SELECT run_id, sum(p)::BIGINT AS P, sum(n)::BIGINT AS N,
+             sum(n * (tp_i - p / 2.0)) AS auc_num,
+             sum(CASE WHEN p > 0 THEN p * tp_i / (tp_i + fp_i) ELSE 0 END) AS ap_num,
+             sum(tpc)::BIGINT AS tp, sum(fpc)::BIGINT AS fp
+      FROM c GROUP BY run_id)"""
+
+ROC_AUC_SQL = _RANKED_SQL + """
+SELECT run_id, P AS positives, N AS negatives,
+       CASE WHEN P > 0 AND N > 0 THEN auc_num / (P::DOUBLE * N) END AS roc_auc
+FROM r
+"""
+
+AVERAGE_PRECISION_SQL = _RANKED_SQL + """
+SELECT run_id, P AS positives, CASE WHEN P > 0 THEN ap_num / P ELSE 0.0 END AS average_precision
+FROM r
+"""
+
+METRIC_BUNDLE_SQL = _RANKED_SQL + """
+SELECT run_id, (P + N)::BIGINT AS rows,
+       CASE WHEN P + N = 0 THEN 0.0 ELSE (tp + (N - fp))::DOUBLE / (P + N) END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN P = 0 THEN 0.0 ELSE tp::DOUBLE / P END AS recall,
+       CASE WHEN tp + P + fp = 0 THEN 0.0 ELSE 2.0 * tp / (tp + P + fp) END AS f1,
+       CASE WHEN P > 0 AND N > 0 THEN auc_num / (P::DOUBLE * N) END AS roc_auc,
+       CASE WHEN P > 0 THEN ap_num / P ELSE 0.0 END AS avg_precision
+FROM r
+"""

@@ -286,3 +286,57 @@ def split_balance(split: DataFrame, label: str = LABEL) -> DataFrame:
             .select("split", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
                     F.try_divide(F.col("positives").cast("double"), F.col("rows")).alias("positive_rate")))
+
+
+# Reference SQL (DuckDB, over a ``card_txns`` view).
+
+DUPLICATE_COUNT_SQL = """
+SELECT count(*)::BIGINT AS rows, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_txns)))::BIGINT
+       AS duplicate_rows
+FROM card_txns
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH c AS (SELECT Class AS class, count(*) AS rows FROM card_txns WHERE Class IS NOT NULL GROUP BY Class),
+b AS (SELECT * FROM (VALUES (0), (1)) t(class)),
+total AS (SELECT count(*) AS n FROM card_txns)
+SELECT class::INT AS class, coalesce(rows, 0)::BIGINT AS rows,
+       CASE WHEN (SELECT n FROM total) > 0 THEN coalesce(rows, 0) * 100.0 / (SELECT n FROM total) END AS percent
+FROM (SELECT class FROM c UNION SELECT class FROM b) k LEFT JOIN c USING (class)
+"""
+
+AMOUNT_BOX_STATS_SQL = """
+WITH v AS (SELECT Class AS class, Amount AS a FROM card_txns
+           WHERE Class IS NOT NULL AND Amount IS NOT NULL AND NOT isnan(Amount)),
+q AS (SELECT class, count(*)::BIGINT AS n, quantile_cont(a, 0.25) AS q1, quantile_cont(a, 0.5) AS median,
+             quantile_cont(a, 0.75) AS q3 FROM v GROUP BY class),
+w AS (SELECT q.class, min(a) FILTER (WHERE a >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+             max(a) FILTER (WHERE a <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+      FROM v JOIN q USING (class) GROUP BY q.class)
+SELECT q.class::INT AS class, q.n, q.q1, q.median, q.q3, w.lower_whisker, w.upper_whisker,
+       (SELECT count(*) FROM v WHERE v.class = q.class AND (a < w.lower_whisker OR a > w.upper_whisker))::BIGINT
+         AS outliers
+FROM q JOIN w USING (class)
+"""
+
+TABLE_PROFILE_SQL = """
+SELECT count(*)::BIGINT AS rows, 31 AS columns,
+       (count(*) * 31 - (count(id) + count(Amount) FILTER (WHERE NOT isnan(Amount)) + count(Class)
+        + count(V1) FILTER (WHERE NOT isnan(V1)) + count(V2) FILTER (WHERE NOT isnan(V2))
+        + count(V3) FILTER (WHERE NOT isnan(V3)) + count(V4) FILTER (WHERE NOT isnan(V4))
+        + count(V5) FILTER (WHERE NOT isnan(V5)) + count(V6) FILTER (WHERE NOT isnan(V6))
+        + count(V7) FILTER (WHERE NOT isnan(V7)) + count(V8) FILTER (WHERE NOT isnan(V8))
+        + count(V9) FILTER (WHERE NOT isnan(V9)) + count(V10) FILTER (WHERE NOT isnan(V10))
+        + count(V11) FILTER (WHERE NOT isnan(V11)) + count(V12) FILTER (WHERE NOT isnan(V12))
+        + count(V13) FILTER (WHERE NOT isnan(V13)) + count(V14) FILTER (WHERE NOT isnan(V14))
+        + count(V15) FILTER (WHERE NOT isnan(V15)) + count(V16) FILTER (WHERE NOT isnan(V16))
+        + count(V17) FILTER (WHERE NOT isnan(V17)) + count(V18) FILTER (WHERE NOT isnan(V18))
+        + count(V19) FILTER (WHERE NOT isnan(V19)) + count(V20) FILTER (WHERE NOT isnan(V20))
+        + count(V21) FILTER (WHERE NOT isnan(V21)) + count(V22) FILTER (WHERE NOT isnan(V22))
+        + count(V23) FILTER (WHERE NOT isnan(V23)) + count(V24) FILTER (WHERE NOT isnan(V24))
+        + count(V25) FILTER (WHERE NOT isnan(V25)) + count(V26) FILTER (WHERE NOT isnan(V26))
+        + count(V27) FILTER (WHERE NOT isnan(V27)) + count(V28) FILTER (WHERE NOT isnan(V28))))::BIGINT
+         AS missing_cells,
+       count(*) < 1000 AS small_sample
+FROM card_txns
+"""

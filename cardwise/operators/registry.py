@@ -118,3 +118,43 @@ def promotion_events(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     archived = prom.join(prev, "name").select("name", F.col("pv").alias("version"),
                                               F.col("prun").alias("run_id"), F.lit("Archived").alias("stage"))
     return new_none.unionByName(new_prod).unionByName(archived)
+
+
+# Reference SQL (DuckDB, over views model_versions and run_metrics).
+
+_CURRENT_SQL = """
+cur AS (SELECT name, version, run_id, stage, changed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, version ORDER BY changed_at DESC, event_id DESC) AS rk
+  FROM model_versions) WHERE rk = 1)"""
+
+REGISTRY_STATE_SQL = f"""
+WITH {_CURRENT_SQL},
+b AS (SELECT name, version, min(changed_at) AS created_at,
+             count(DISTINCT (stage, changed_at))::BIGINT AS events
+      FROM model_versions GROUP BY name, version)
+SELECT cur.name, cur.version, cur.run_id, cur.stage AS current_stage, b.created_at,
+       cur.changed_at AS last_changed_at, b.events
+FROM cur JOIN b USING (name, version)
+"""
+
+PRODUCTION_LOOKUP_SQL = f"""
+WITH {_CURRENT_SQL},
+prod AS (SELECT name, max(version) AS version FROM cur WHERE stage = 'Production' GROUP BY name),
+pv AS (SELECT p.name, p.version, c.run_id FROM prod p JOIN cur c USING (name, version)),
+lm AS (SELECT run_id, value FROM (
+         SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step DESC, logged_at DESC, value DESC) AS rk
+         FROM run_metrics WHERE key = 'f1') WHERE rk = 1),
+names AS (SELECT DISTINCT name FROM model_versions)
+SELECT n.name, pv.version, pv.run_id, CASE WHEN NOT isnan(lm.value) THEN lm.value END AS metric_value
+FROM names n LEFT JOIN pv USING (name) LEFT JOIN lm ON lm.run_id = pv.run_id
+"""
+
+STAGE_HISTORY_SQL = """
+WITH d AS (SELECT name, version, stage, changed_at, min(event_id) AS event_id
+           FROM model_versions GROUP BY name, version, stage, changed_at),
+o AS (SELECT *, lag(stage) OVER (PARTITION BY name, version ORDER BY changed_at, event_id) AS prev FROM d),
+k AS (SELECT * FROM o WHERE prev IS NULL OR prev <> stage)
+SELECT name, version, stage, changed_at AS from_ts,
+       lead(changed_at) OVER (PARTITION BY name, version ORDER BY changed_at, event_id) AS to_ts
+FROM k
+"""

@@ -90,3 +90,45 @@ def batch_score(txns: DataFrame, forms: list[LinearForm], key: str = "id") -> Da
     scored = score_with_forms(txns.where(complete_rows(txns)), forms, [key])
     return scored.select("name", "version", key, "probability",
                          (F.col("probability") >= 0.5).cast("int").alias("label"))
+
+
+def _evaluate(rows: DataFrame, forms: list[LinearForm], label: str) -> DataFrame:
+    from cardwise.operators.metrics import metric_bundle
+    scored = score_with_forms(rows, forms, [label]).select(
+        "name", "version", F.col(label).alias("label"),
+        (F.col("probability") > 0.5).cast("int").alias("prediction"), F.col("probability").alias("score"))
+    return metric_bundle(scored, ["name", "version"])
+
+
+def version_backtest(rows: DataFrame, forms: list[LinearForm], label: str = "Class") -> DataFrame:
+    """The six metrics of every form over the same labelled rows (prediction =
+    probability > 0.5), one row per (name, version)."""
+    return _evaluate(rows, forms, label)
+
+
+def champion_challenger(rows: DataFrame, forms: list[LinearForm], production: DataFrame,
+                        label: str = "Class") -> DataFrame:
+    """Per name: the Production version against the highest other version with
+    a scoring form, both evaluated on the same rows."""
+    prod = {r["name"]: r["version"] for r in production.collect()}
+    by_name: dict[str, dict[int, LinearForm]] = {}
+    for f in forms:
+        by_name.setdefault(f.name, {})[f.version] = f
+    pairs, chosen = [], []
+    for name, champ in sorted(prod.items()):
+        have = by_name.get(name, {})
+        others = [v for v in have if v != champ]
+        if champ in have and others:
+            pairs.append((name, int(champ), max(others)))
+            chosen += [have[champ], have[max(others)]]
+    spark = rows.sparkSession
+    ev = _evaluate(rows, chosen, label)
+    p = spark.createDataFrame(pairs, "name string, champion_version bigint, challenger_version bigint")
+    ch = ev.select("name", F.col("version").alias("champion_version"), F.col("f1").alias("champion_f1"),
+                   F.col("roc_auc").alias("champion_roc_auc"))
+    cl = ev.select("name", F.col("version").alias("challenger_version"), F.col("f1").alias("challenger_f1"),
+                   F.col("roc_auc").alias("challenger_roc_auc"))
+    out = p.join(ch, ["name", "champion_version"]).join(cl, ["name", "challenger_version"])
+    return out.select("name", "champion_version", "challenger_version", "champion_f1", "challenger_f1",
+                      "champion_roc_auc", "challenger_roc_auc",
+                      (F.col("challenger_f1") - F.col("champion_f1")).alias("f1_delta"))
