@@ -38,7 +38,7 @@ class StageError(RuntimeError):
 
 
 def tune_models(spark: SparkSession, train: DataFrame, work: str, families=FAMILIES, n_trials: int = 5,
-                seed: int = 42, log: RunLog | None = None, parallelism: int = 4) -> tuple[DataFrame, dict]:
+                seed: int = 42, log: RunLog | None = None, parallelism: int = 8) -> tuple[DataFrame, dict]:
     """Random search per family on a stratified subsample, scored by validation F1.
 
     The fit/validation holdout is computed once and written, then every trial
