@@ -36,10 +36,10 @@ def serving_timeline(pdf: pd.DataFrame) -> pd.DataFrame:
     if serving is not None:
         out.append((serving, since, pd.NaT))
     name = pdf["name"].iloc[0] if len(pdf) else None
-    return pd.DataFrame({"name": [name] * len(out),
+    return pd.DataFrame({"name": pd.Series([name] * len(out), dtype=object),
                          "version": pd.Series([o[0] for o in out], dtype="int64"),
-                         "from_ts": pd.Series([o[1] for o in out], dtype="datetime64[us]"),
-                         "to_ts": pd.Series([o[2] for o in out], dtype="datetime64[us]")})
+                         "from_ts": pd.Series([o[1] for o in out], dtype="datetime64[ns]"),
+                         "to_ts": pd.Series([o[2] for o in out], dtype="datetime64[ns]")})
 
 
 def pair_comoments(columns: list[str], means: list[float]):
