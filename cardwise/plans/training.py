@@ -33,6 +33,9 @@ DECISION_SCHEMA = ("candidate_family string, candidate_metric double, incumbent_
                    "new_version bigint, reason_code string")
 
 
+REPORT_SCHEMA = DECISION_SCHEMA + ", decided_at timestamp, candidate_run_id string"
+
+
 class StageError(RuntimeError):
     """Raised when a stage cannot run (e.g. a family was never tuned)."""
 
@@ -190,7 +193,7 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
     report = spark.createDataFrame(
         [(best["family"], float(cand_m), inc_v, inc_m, metric, float(min_delta), bool(promoted and done),
           new_version if done else None, reason, now, best["run_id"])],
-        DECISION_SCHEMA + ", decided_at timestamp, candidate_run_id string")
+        REPORT_SCHEMA)
     report.coalesce(1).write.mode("overwrite").json(os.path.join(work, "report"))
     return report.select(*[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
 
@@ -304,6 +307,7 @@ class TrainingRun:
         return self.decision()
 
     def decision(self) -> DataFrame:
-        rep = self.spark.read.json(os.path.join(self._dir("register"), "report"))
+        # NULL fields are left out of JSON, so the report is read by schema.
+        rep = self.spark.read.schema(REPORT_SCHEMA).json(os.path.join(self._dir("register"), "report"))
         cols = [c.split() for c in DECISION_SCHEMA.split(", ")]
         return rep.select(*[F.col(n).cast(t).alias(n) for n, t in cols])
