@@ -307,7 +307,7 @@ FROM (SELECT class FROM c UNION SELECT class FROM b) k LEFT JOIN c USING (class)
 
 AMOUNT_BOX_STATS_SQL = """
 WITH v AS (SELECT Class AS class, Amount AS a FROM card_txns
-           WHERE Class IS NOT NULL AND Amount IS NOT NULL AND NOT isnan(Amount)),
+           WHERE Class IS NOT NULL AND Amount IS NOT NULL AND NOT (NOT isfinite(Amount) AND NOT isinf(Amount))),
 q AS (SELECT class, count(*)::BIGINT AS n, quantile_cont(a, 0.25) AS q1, quantile_cont(a, 0.5) AS median,
              quantile_cont(a, 0.75) AS q3 FROM v GROUP BY class),
 w AS (SELECT q.class, min(a) FILTER (WHERE a >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
@@ -321,21 +321,21 @@ FROM q JOIN w USING (class)
 
 TABLE_PROFILE_SQL = """
 SELECT count(*)::BIGINT AS rows, 31 AS columns,
-       (count(*) * 31 - (count(id) + count(Amount) FILTER (WHERE NOT isnan(Amount)) + count(Class)
-        + count(V1) FILTER (WHERE NOT isnan(V1)) + count(V2) FILTER (WHERE NOT isnan(V2))
-        + count(V3) FILTER (WHERE NOT isnan(V3)) + count(V4) FILTER (WHERE NOT isnan(V4))
-        + count(V5) FILTER (WHERE NOT isnan(V5)) + count(V6) FILTER (WHERE NOT isnan(V6))
-        + count(V7) FILTER (WHERE NOT isnan(V7)) + count(V8) FILTER (WHERE NOT isnan(V8))
-        + count(V9) FILTER (WHERE NOT isnan(V9)) + count(V10) FILTER (WHERE NOT isnan(V10))
-        + count(V11) FILTER (WHERE NOT isnan(V11)) + count(V12) FILTER (WHERE NOT isnan(V12))
-        + count(V13) FILTER (WHERE NOT isnan(V13)) + count(V14) FILTER (WHERE NOT isnan(V14))
-        + count(V15) FILTER (WHERE NOT isnan(V15)) + count(V16) FILTER (WHERE NOT isnan(V16))
-        + count(V17) FILTER (WHERE NOT isnan(V17)) + count(V18) FILTER (WHERE NOT isnan(V18))
-        + count(V19) FILTER (WHERE NOT isnan(V19)) + count(V20) FILTER (WHERE NOT isnan(V20))
-        + count(V21) FILTER (WHERE NOT isnan(V21)) + count(V22) FILTER (WHERE NOT isnan(V22))
-        + count(V23) FILTER (WHERE NOT isnan(V23)) + count(V24) FILTER (WHERE NOT isnan(V24))
-        + count(V25) FILTER (WHERE NOT isnan(V25)) + count(V26) FILTER (WHERE NOT isnan(V26))
-        + count(V27) FILTER (WHERE NOT isnan(V27)) + count(V28) FILTER (WHERE NOT isnan(V28))))::BIGINT
+       (count(*) * 31 - (count(id) + count(Amount) FILTER (WHERE NOT (NOT isfinite(Amount) AND NOT isinf(Amount))) + count(Class)
+        + count(V1) FILTER (WHERE NOT (NOT isfinite(V1) AND NOT isinf(V1))) + count(V2) FILTER (WHERE NOT (NOT isfinite(V2) AND NOT isinf(V2)))
+        + count(V3) FILTER (WHERE NOT (NOT isfinite(V3) AND NOT isinf(V3))) + count(V4) FILTER (WHERE NOT (NOT isfinite(V4) AND NOT isinf(V4)))
+        + count(V5) FILTER (WHERE NOT (NOT isfinite(V5) AND NOT isinf(V5))) + count(V6) FILTER (WHERE NOT (NOT isfinite(V6) AND NOT isinf(V6)))
+        + count(V7) FILTER (WHERE NOT (NOT isfinite(V7) AND NOT isinf(V7))) + count(V8) FILTER (WHERE NOT (NOT isfinite(V8) AND NOT isinf(V8)))
+        + count(V9) FILTER (WHERE NOT (NOT isfinite(V9) AND NOT isinf(V9))) + count(V10) FILTER (WHERE NOT (NOT isfinite(V10) AND NOT isinf(V10)))
+        + count(V11) FILTER (WHERE NOT (NOT isfinite(V11) AND NOT isinf(V11))) + count(V12) FILTER (WHERE NOT (NOT isfinite(V12) AND NOT isinf(V12)))
+        + count(V13) FILTER (WHERE NOT (NOT isfinite(V13) AND NOT isinf(V13))) + count(V14) FILTER (WHERE NOT (NOT isfinite(V14) AND NOT isinf(V14)))
+        + count(V15) FILTER (WHERE NOT (NOT isfinite(V15) AND NOT isinf(V15))) + count(V16) FILTER (WHERE NOT (NOT isfinite(V16) AND NOT isinf(V16)))
+        + count(V17) FILTER (WHERE NOT (NOT isfinite(V17) AND NOT isinf(V17))) + count(V18) FILTER (WHERE NOT (NOT isfinite(V18) AND NOT isinf(V18)))
+        + count(V19) FILTER (WHERE NOT (NOT isfinite(V19) AND NOT isinf(V19))) + count(V20) FILTER (WHERE NOT (NOT isfinite(V20) AND NOT isinf(V20)))
+        + count(V21) FILTER (WHERE NOT (NOT isfinite(V21) AND NOT isinf(V21))) + count(V22) FILTER (WHERE NOT (NOT isfinite(V22) AND NOT isinf(V22)))
+        + count(V23) FILTER (WHERE NOT (NOT isfinite(V23) AND NOT isinf(V23))) + count(V24) FILTER (WHERE NOT (NOT isfinite(V24) AND NOT isinf(V24)))
+        + count(V25) FILTER (WHERE NOT (NOT isfinite(V25) AND NOT isinf(V25))) + count(V26) FILTER (WHERE NOT (NOT isfinite(V26) AND NOT isinf(V26)))
+        + count(V27) FILTER (WHERE NOT (NOT isfinite(V27) AND NOT isinf(V27))) + count(V28) FILTER (WHERE NOT (NOT isfinite(V28) AND NOT isinf(V28)))))::BIGINT
          AS missing_cells,
        count(*) < 1000 AS small_sample
 FROM card_txns

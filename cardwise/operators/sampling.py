@@ -20,6 +20,7 @@ number of strata.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,12 +99,15 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     n = sum(counts.values())
     if stratified and any(c < 2 for c in counts.values()):
         raise SplitError(f"each class needs at least two rows to split, got {counts}")
+    # Shares are exact decimals (0.2, 0.25): compute with fractions so that
+    # ceil(0.2 * 15) is 3, not 4 as in binary floating point.
+    share = Fraction(str(size))
     if take == "rest_of_ceil":
-        target = n - math.ceil(size * n - 1e-12)
+        target = n - math.ceil(share * n)
     elif threshold is not None and n <= threshold:
         target = n
     else:
-        target = math.floor(size * n + 1e-12)
+        target = math.floor(share * n)
     quotas = largest_remainder(n, counts, target=target)
     cuts = _cut_points(base.select(stratum, "_h", key), quotas, stratum, key)
     picked = (F.col("_h") < F.col("h_cut")) | ((F.col("_h") == F.col("h_cut")) & (F.col(key) <= F.col("k_cut")))

@@ -99,6 +99,12 @@ def tune_models(spark: SparkSession, train: DataFrame, work: str, families=FAMIL
     return out, best
 
 
+def write_best_params(spark: SparkSession, best: dict, path: str) -> None:
+    """Best parameters per family, as logged text."""
+    spark.createDataFrame([(f, models.params_as_text(v)) for f, v in best.items()],
+                          "family string, params map<string,string>").write.mode("overwrite").parquet(path)
+
+
 def with_scaler(fitted: models.FittedModel, scaler: tuple[float, float]) -> PipelineModel:
     """The fitted pipeline preceded by the amount standardisation, so the saved
     unit scores raw rows."""
@@ -276,9 +282,7 @@ class TrainingRun:
             train = prep.split_side(sp, self._dir("preprocess"), "train")
             _, best = tune_models(sp, train, self._dir("tune"), p["families"], p["n_trials"], p["seed"], log)
             log.write(sp, os.path.join(self._dir("tune"), "tracker"))
-            sp.createDataFrame([(f, models.params_as_text(v)) for f, v in best.items()],
-                               "family string, params map<string,string>") \
-                .write.mode("overwrite").parquet(os.path.join(self._dir("tune"), "best_params"))
+            write_best_params(sp, best, os.path.join(self._dir("tune"), "best_params"))
         self._stage("tune", fp, tune)
         if stop_after == "tune":
             return None
