@@ -41,15 +41,26 @@ def monotone_bucket(value: Column, resolution: int = DEFAULT_RESOLUTION,
 
 
 def running_totals(distinct: DataFrame, group_cols: list[str], value: str,
-                   weights: list[str], descending: bool, bucket: Column) -> DataFrame:
+                   weights: list[str], descending: bool, bucket_of, rows: DataFrame | None = None,
+                   row_weights: dict | None = None) -> DataFrame:
     """Add ``<w>_before`` and ``<w>_upto`` running sums of each weight column.
 
-    ``distinct`` holds one row per (group, value). ``_upto`` includes the row's
-    own value; ``_before`` excludes it. Order is by value, descending or not.
+    ``distinct`` holds one row per (group, value); ``bucket_of(col)`` maps a
+    value column to its bucket. ``_upto`` includes the row's own value;
+    ``_before`` excludes it. Order is by value, descending or not.
+
+    When the raw ``rows`` are given (with ``row_weights``: weight name → row
+    expression), bucket totals are aggregated from them directly: each task
+    collapses its rows to (group, bucket) sums before the shuffle, which is
+    smaller than reading back the distinct table.
     """
     g = list(group_cols)
-    d = distinct.withColumn("_b", bucket)
-    totals = d.groupBy(*g, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
+    d = distinct.withColumn("_b", bucket_of(F.col(value)))
+    if rows is not None:
+        totals = rows.groupBy(*g, bucket_of(F.col(value)).alias("_b")).agg(
+            *[F.sum(expr).alias(f"_t_{w}") for w, expr in row_weights.items()])
+    else:
+        totals = d.groupBy(*g, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     border = F.col("_b").desc() if descending else F.col("_b").asc()
     wb = Window.partitionBy(*g).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*g, "_b", *[F.coalesce(F.sum(f"_t_{w}").over(wb), F.lit(0)).alias(f"_o_{w}")

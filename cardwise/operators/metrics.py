@@ -68,18 +68,22 @@ def threshold_metrics(pred: DataFrame, group_cols: list[str] = ("run_id",), **co
                     *_threshold_columns(F.col("rows"), F.col("tp"), F.col("fp"), F.col("fn"), F.col("tn")))
 
 
-def _ranking_sums(groups: DataFrame, g: list[str], exact: bool) -> DataFrame:
+def _ranking_sums(x: DataFrame, g: list[str], exact: bool) -> DataFrame:
     """Per group: P, N, the AUC numerator Σ n_i(TP_i − p_i/2) and the AP
     numerator Σ p_i·TP_i/(TP_i+FP_i), plus summed confusion counts."""
+    groups = _score_groups(x, g)
+    row_weights = {"p": F.col("pos"), "n": 1 - F.col("pos")}
     if exact:
         ranked = running_totals(groups, g, "s", ["p", "n"], descending=True,
-                                bucket=monotone_bucket(F.col("s")))
+                                bucket_of=monotone_bucket, rows=x, row_weights=row_weights)
     else:
         # Bins are treated as tied groups; no per-score window at all.
-        binned = groups.groupBy(*g, monotone_bucket(F.col("s"), BINNED_RESOLUTION).alias("s")).agg(
-            F.sum("p").alias("p"), F.sum("n").alias("n"), F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+        binned = x.groupBy(*g, monotone_bucket(F.col("s"), BINNED_RESOLUTION).alias("s")).agg(
+            F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"),
+            F.sum(F.col("pos") * F.col("called")).alias("tp"),
+            F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
         ranked = running_totals(binned, g, "s", ["p", "n"], descending=True,
-                                bucket=F.floor(F.col("s") / 4096))
+                                bucket_of=lambda c: F.floor(c / 4096))
     tp_i, fp_i = F.col("p_upto"), F.col("n_upto")
     return ranked.groupBy(*g).agg(
         F.sum("p").cast("bigint").alias("P"),
@@ -101,7 +105,7 @@ def _ap(P: Column, num: Column) -> Column:
 def roc_auc(pred: DataFrame, group_cols: list[str] = ("run_id",), exact: bool = True, **cols) -> DataFrame:
     """Area under the ROC curve per group, ties counting one half; NULL with one class."""
     g = list(group_cols)
-    s = _ranking_sums(_score_groups(prepare(pred, g, **cols), g), g, exact)
+    s = _ranking_sums(prepare(pred, g, **cols), g, exact)
     return s.select(*g, F.col("P").alias("positives"), F.col("N").alias("negatives"),
                     _auc(F.col("P"), F.col("N"), F.col("auc_num")).alias("roc_auc"))
 
@@ -110,7 +114,7 @@ def average_precision(pred: DataFrame, group_cols: list[str] = ("run_id",), exac
                       **cols) -> DataFrame:
     """Step-wise average precision per group; 0.0 with no positives."""
     g = list(group_cols)
-    s = _ranking_sums(_score_groups(prepare(pred, g, **cols), g), g, exact)
+    s = _ranking_sums(prepare(pred, g, **cols), g, exact)
     return s.select(*g, F.col("P").alias("positives"),
                     _ap(F.col("P"), F.col("ap_num")).alias("average_precision"))
 
@@ -119,7 +123,7 @@ def metric_bundle(pred: DataFrame, group_cols: list[str] = ("run_id",), exact: b
                   **cols) -> DataFrame:
     """rows and the six metrics per group from a single scan of the input."""
     g = list(group_cols)
-    s = _ranking_sums(_score_groups(prepare(pred, g, **cols), g), g, exact)
+    s = _ranking_sums(prepare(pred, g, **cols), g, exact)
     rows = F.col("P") + F.col("N")
     tp, fp = F.col("tp"), F.col("fp")
     fn, tn = F.col("P") - tp, F.col("N") - fp

@@ -99,7 +99,8 @@ def exact_quantiles(vals: DataFrame, group: str, value: str, probs: dict[str, fl
     values at the two ranks around each position p·(n−1)."""
     distinct = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("c"))
     ranked = running_totals(distinct, [group], value, ["c"], descending=False,
-                            bucket=monotone_bucket(F.col(value), kind="signed_log"))
+                            bucket_of=lambda c: monotone_bucket(c, kind="signed_log"),
+                            rows=vals, row_weights={"c": F.lit(1)})
     sizes = distinct.groupBy(group).agg(F.sum("c").alias("n"))
     targets = []
     for name, p in probs.items():
