@@ -145,24 +145,14 @@ def _numeric_view(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.when(~missing_expr(df, c), F.col(f"`{c}`").cast("double")).alias(c) for c in columns])
 
 
-def _pair_corr(a: str, b: str):
-    both = F.col(a).isNotNull() & F.col(b).isNotNull()
-    x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    r = F.when(F.count_if(both) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    return r
-
-
-def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Pearson r of every ordered column pair over pairwise-complete rows.
+def _pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Long (col_a, col_b, r) over every ordered pair of ``cols``.
 
     One pass computes the column means; a second pass has every task reduce its
     rows to the co-moment matrices of all pairs with numpy (matrix products
     over the present-value mask), and only those k×k sums are shuffled and
     added. NULL when fewer than two rows or a constant column.
     """
-    cols = columns or [KEY] + FEATURES + [LABEL]
-    cols = [c for c in cols if c in df.columns]
     num = _numeric_view(df, cols)
     stats = num.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
                     *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
@@ -188,15 +178,19 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     return upper.unionByName(lower)
 
 
+def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Pearson r of every ordered column pair over pairwise-complete rows."""
+    cols = columns or [KEY] + FEATURES + [LABEL]
+    return _pairwise_corr(df, [c for c in cols if c in df.columns])
+
+
 def target_correlation_topk(df: DataFrame, k: int = 10, label: str = LABEL,
                             columns: list[str] | None = None, threshold: float = 0.2) -> DataFrame:
     """Columns ranked by |r| with the label, NULL last, ties by name; top k."""
     cols = columns or [c for c in [KEY] + FEATURES if c in df.columns]
-    num = _numeric_view(df, cols + [label])
-    wide = num.agg(*[_pair_corr(c, label).alias(f"r{i}") for i, c in enumerate(cols)])
-    long = wide.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                   F.abs(F.col(f"r{i}")).alias("abs_corr"))
-                                          for i, c in enumerate(cols)])))
+    pairs = _pairwise_corr(df, cols + [label])
+    long = pairs.where((F.col("col_b") == label) & (F.col("col_a") != label)).select(
+        F.col("col_a").alias("column_name"), F.abs("r").alias("abs_corr"))
     order = [F.col("abs_corr").desc_nulls_last(), F.col("column_name").asc()]
     top = long.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -341,3 +335,34 @@ SELECT count(*)::BIGINT AS rows, 31 AS columns,
        count(*) < 1000 AS small_sample
 FROM card_txns
 """
+
+
+def _corr_sql(a: str, b: str) -> str:
+    both = f"a_{a} IS NOT NULL AND a_{b} IS NOT NULL"
+    return (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND var_pop(a_{a}) FILTER (WHERE {both}) > 0 AND var_pop(a_{b}) FILTER (WHERE {both}) > 0 "
+            f"THEN greatest(-1.0, least(1.0, corr(a_{a}, a_{b}) FILTER (WHERE {both}))) END")
+
+
+_ALL_COLUMNS = [KEY] + FEATURES + [LABEL]
+_NUMERIC_SQL = ", ".join(f"CASE WHEN isfinite({c}::DOUBLE) OR isinf({c}::DOUBLE) THEN {c}::DOUBLE END AS a_{c}"
+                         for c in _ALL_COLUMNS)
+
+TARGET_CORRELATION_TOPK_SQL = (
+    f"WITH t AS (SELECT {_NUMERIC_SQL} FROM card_txns), r AS (SELECT "
+    + ", ".join(f"{_corr_sql(c, LABEL)} AS r_{c}" for c in [KEY] + FEATURES)
+    + " FROM t), l AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, abs(r_{c}) AS abs_corr FROM r" for c in [KEY] + FEATURES)
+    + ") SELECT (row_number() OVER (ORDER BY abs_corr DESC NULLS LAST, column_name))::INT AS rank, "
+      "column_name, abs_corr, coalesce(abs_corr > 0.2, false) AS above_threshold "
+      "FROM l ORDER BY rank LIMIT 10")
+
+CORRELATION_MATRIX_SQL = (
+    f"WITH t AS (SELECT {_NUMERIC_SQL} FROM card_txns), r AS (SELECT "
+    + ", ".join(f"{_corr_sql(a, b)} AS \"r_{a}_{b}\"" for i, a in enumerate(_ALL_COLUMNS) for b in _ALL_COLUMNS[i:])
+    + " FROM t) "
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS col_a, '{y}' AS col_b, CASE WHEN '{x}' = '{y}' AND \"r_{a}_{b}\" IS NOT NULL THEN 1.0 "
+        f"ELSE \"r_{a}_{b}\" END AS r FROM r"
+        for i, a in enumerate(_ALL_COLUMNS) for b in _ALL_COLUMNS[i:]
+        for x, y in ([(a, b)] if a == b else [(a, b), (b, a)])))

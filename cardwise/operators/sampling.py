@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,9 +96,13 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     stratum = "_stratum"
     base = df.withColumn(stratum, F.col(label).cast("int") if stratified else F.lit(0))
     base = base.withColumn("_h", portable_hash(f"{seed}:{salt}", F.col(key)))
-    counts = {r[stratum]: r["c"] for r in base.groupBy(stratum).agg(F.count(F.lit(1)).alias("c")).collect()}
+    # The cut search reads (stratum, hash, key) several times: keep that narrow
+    # projection (about 20 bytes a row) while it runs, then release it.
+    narrow = base.select(stratum, "_h", key).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[stratum]: r["c"] for r in narrow.groupBy(stratum).agg(F.count(F.lit(1)).alias("c")).collect()}
     n = sum(counts.values())
     if stratified and any(c < 2 for c in counts.values()):
+        narrow.unpersist()
         raise SplitError(f"each class needs at least two rows to split, got {counts}")
     # Shares are exact decimals (0.2, 0.25): compute with fractions so that
     # ceil(0.2 * 15) is 3, not 4 as in binary floating point.
@@ -109,7 +114,10 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     else:
         target = math.floor(share * n)
     quotas = largest_remainder(n, counts, target=target)
-    cuts = _cut_points(base.select(stratum, "_h", key), quotas, stratum, key)
+    try:
+        cuts = _cut_points(narrow, quotas, stratum, key)
+    finally:
+        narrow.unpersist()
     picked = (F.col("_h") < F.col("h_cut")) | ((F.col("_h") == F.col("h_cut")) & (F.col(key) <= F.col("k_cut")))
     out = base.join(F.broadcast(cuts), stratum).withColumn(
         out_col, F.when(picked, F.lit(names[0])).otherwise(F.lit(names[1])))
