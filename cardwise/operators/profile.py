@@ -366,3 +366,7 @@ CORRELATION_MATRIX_SQL = (
         f"ELSE \"r_{a}_{b}\" END AS r FROM r"
         for i, a in enumerate(_ALL_COLUMNS) for b in _ALL_COLUMNS[i:]
         for x, y in ([(a, b)] if a == b else [(a, b), (b, a)])))
+
+PREVIEW_ROWS_SQL = (
+    "SELECT (row_number() OVER (ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in _ALL_COLUMNS)
+    + "))::INT AS rank, * FROM card_txns ORDER BY rank LIMIT 3")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions import tasks
-from cardwise.operators.tracking import latest_run_metrics
+from cardwise.operators.tracking import _CANDIDATES_SQL, latest_run_metrics
 
 PRODUCTION = "Production"
 
@@ -158,3 +158,34 @@ SELECT name, version, stage, changed_at AS from_ts,
        lead(changed_at) OVER (PARTITION BY name, version ORDER BY changed_at, event_id) AS to_ts
 FROM k
 """
+
+PROMOTION_GATE_SQL = f"""
+WITH {_CURRENT_SQL},
+prod AS (SELECT name, max(version) AS version FROM cur WHERE stage = 'Production' GROUP BY name),
+pv AS (SELECT p.name, p.version, c.run_id FROM prod p JOIN cur c USING (name, version)),
+lmf AS (SELECT run_id, value FROM (
+         SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY step DESC, logged_at DESC, value DESC) AS rk
+         FROM run_metrics WHERE key = 'f1') WHERE rk = 1),
+lookup AS (SELECT pv.name, pv.version,
+                  CASE WHEN isfinite(lmf.value) OR isinf(lmf.value) THEN lmf.value END AS metric_value
+           FROM pv LEFT JOIN lmf ON lmf.run_id = pv.run_id),
+{_CANDIDATES_SQL},
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY execution_id ORDER BY f1 DESC NULLS LAST,
+            CASE family WHEN 'logistic_regression' THEN 0 WHEN 'xgboost' THEN 1
+                        WHEN 'lightgbm' THEN 2 ELSE 3 END, run_id) AS rk
+  FROM cand) WHERE rk = 1),
+ex AS (SELECT t.execution_id, max(t.registered_model) AS registered_model, min(r.started_at) AS started_at
+       FROM runs r JOIN tags t ON r.run_id = t.run_id WHERE t.execution_id IS NOT NULL GROUP BY t.execution_id),
+newest AS (SELECT execution_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY registered_model ORDER BY started_at DESC, execution_id DESC) AS rk
+  FROM ex) WHERE rk = 1),
+c AS (SELECT b.registered_model AS name, b.run_id AS candidate_run_id, b.family AS candidate_family,
+             b.f1 AS candidate_metric FROM best b JOIN newest USING (execution_id) WHERE b.f1 IS NOT NULL)
+SELECT c.name, candidate_run_id, candidate_family, candidate_metric, l.version AS incumbent_version,
+       l.metric_value AS incumbent_metric, 'f1' AS metric, 0.0::DOUBLE AS min_delta,
+       (l.metric_value IS NULL OR candidate_metric - l.metric_value >= 0.0) AS promoted,
+       CASE WHEN l.metric_value IS NULL THEN 'no_production'
+            WHEN candidate_metric - l.metric_value >= 0.0 THEN 'beats' ELSE 'did_not_beat' END AS reason_code
+FROM c LEFT JOIN lookup l USING (name)
+"""

@@ -132,3 +132,31 @@ def champion_challenger(rows: DataFrame, forms: list[LinearForm], production: Da
     return out.select("name", "champion_version", "challenger_version", "champion_f1", "challenger_f1",
                       "champion_roc_auc", "challenger_roc_auc",
                       (F.col("challenger_f1") - F.col("champion_f1")).alias("f1_delta"))
+
+
+# Reference SQL (DuckDB, over the transaction and registry views).
+
+_FEATURE_ORDER = FEATURES
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR NOT (isfinite({c}) OR isinf({c})))"
+
+
+BATCH_SCORE_SQL = (
+    "WITH cur AS (SELECT name, version, stage FROM (SELECT *, row_number() OVER (PARTITION BY name, version "
+    "ORDER BY changed_at DESC, event_id DESC) AS rk FROM model_versions) WHERE rk = 1), "
+    "prod AS (SELECT name, max(version) AS version FROM cur WHERE stage = 'Production' GROUP BY name), "
+    "w AS (SELECT name, version, term, any_value(weight) AS weight FROM model_weights GROUP BY name, version, term), "
+    "sc AS (SELECT name, version, any_value(mean) AS mean, any_value(scale) AS scale FROM model_scalers "
+    "WHERE column_name = 'Amount' GROUP BY name, version), "
+    "f AS (SELECT p.name, p.version, coalesce(max(CASE WHEN term = 'intercept' THEN weight END), 0) AS b, "
+    + ", ".join(f"max(CASE WHEN term = '{c}' THEN weight END) AS w_{c}" for c in _FEATURE_ORDER)
+    + " FROM prod p JOIN w USING (name, version) GROUP BY p.name, p.version), "
+    "t AS (SELECT * FROM card_txns WHERE NOT (" + " OR ".join(_missing_sql(c) for c in _FEATURE_ORDER) + ")), "
+    "z AS (SELECT f.name, f.version, t.id, b"
+    + "".join(f" + coalesce(w_{c} * " + (
+        "CASE WHEN sc.mean IS NULL THEN Amount ELSE (Amount - sc.mean) / sc.scale END" if c == "Amount" else c)
+        + ", 0)" for c in _FEATURE_ORDER)
+    + " AS z FROM f LEFT JOIN sc USING (name, version) CROSS JOIN t) "
+    "SELECT name, version, id, 1 / (1 + exp(-z)) AS probability, (1 / (1 + exp(-z)) >= 0.5)::INT AS label FROM z")
