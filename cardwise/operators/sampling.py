@@ -51,35 +51,50 @@ def largest_remainder(total: int, counts: dict, share_num: int | None = None, *,
     return base
 
 
-def _cut_points(hashed: DataFrame, quotas: dict, stratum: str, key: str) -> DataFrame:
+# A boundary bucket up to this size is ranked directly (one task per stratum);
+# a larger one is narrowed first by a histogram of full hash values.
+DIRECT_RANK_ROWS = 2_000_000
+
+
+def _cut_points(narrow: DataFrame, hist: DataFrame, quotas: dict, stratum: str, key: str) -> DataFrame:
     """One row per stratum with (h_cut, k_cut): the quota-th smallest (h, key).
 
-    Strata with quota 0 get h_cut = -1 (nothing selected).
+    ``hist`` counts rows per (stratum, top-bit bucket ``_b``). Strata with
+    quota 0 get h_cut = -1 (nothing selected).
     """
-    spark = hashed.sparkSession
+    spark = narrow.sparkSession
     q = spark.createDataFrame([(s, int(v)) for s, v in quotas.items()], f"{stratum} int, quota bigint")
-    # Level 1: histogram of the top bits.
-    h1 = hashed.groupBy(stratum, F.shiftright("_h", 32 - _TOP_BITS).alias("_b")).agg(F.count(F.lit(1)).alias("c"))
+    # Level 1: the bucket where each quota ends, from the cached histogram.
     w = Window.partitionBy(stratum).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    h1 = h1.withColumn("upto", F.sum("c").over(w)).join(F.broadcast(q), stratum)
-    b1 = h1.where((F.col("quota") > 0) & (F.col("upto") >= F.col("quota")) &
-                  (F.col("upto") - F.col("c") < F.col("quota"))) \
-           .select(stratum, "_b", (F.col("quota") - (F.col("upto") - F.col("c"))).alias("r1"))
-    # Level 2: full hash values inside the boundary bucket only.
-    inb = hashed.withColumn("_b", F.shiftright("_h", 32 - _TOP_BITS)).join(F.broadcast(b1), [stratum, "_b"])
-    h2 = inb.groupBy(stratum, "_h", "r1").agg(F.count(F.lit(1)).alias("c"))
-    w2 = Window.partitionBy(stratum).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
-    h2 = h2.withColumn("upto", F.sum("c").over(w2))
-    b2 = h2.where((F.col("upto") >= F.col("r1")) & (F.col("upto") - F.col("c") < F.col("r1"))) \
-           .select(stratum, F.col("_h").alias("h_cut"), (F.col("r1") - (F.col("upto") - F.col("c"))).alias("r2"))
-    # Level 3: rows sharing the boundary hash value, ordered by key.
-    tie = hashed.join(F.broadcast(b2), stratum).where(F.col("_h") == F.col("h_cut"))
-    w3 = Window.partitionBy(stratum).orderBy(key)
-    cut = (tie.withColumn("_r", F.row_number().over(w3)).where(F.col("_r") == F.col("r2"))
-           .select(stratum, "h_cut", F.col(key).alias("k_cut")))
-    cuts = {r[stratum]: (r["h_cut"], r["k_cut"]) for r in cut.collect()}
+    h1 = hist.withColumn("upto", F.sum("c").over(w)).join(F.broadcast(q), stratum)
+    b1 = [r.asDict() for r in h1.where((F.col("quota") > 0) & (F.col("upto") >= F.col("quota")) &
+                                       (F.col("upto") - F.col("c") < F.col("quota")))
+          .select(stratum, "_b", "c", (F.col("quota") - (F.col("upto") - F.col("c"))).alias("r1")).collect()]
+    cuts = {}
+    if b1:
+        bounds = spark.createDataFrame([(r[stratum], r["_b"], r["r1"]) for r in b1],
+                                       f"{stratum} int, _b bigint, r1 bigint")
+        inb = narrow.withColumn("_b", F.shiftright("_h", 32 - _TOP_BITS)).join(F.broadcast(bounds), [stratum, "_b"])
+        if max(r["c"] for r in b1) > DIRECT_RANK_ROWS:
+            # Level 2: full hash values inside the boundary bucket only.
+            h2 = inb.groupBy(stratum, "_h", "r1").agg(F.count(F.lit(1)).alias("c"))
+            w2 = Window.partitionBy(stratum).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
+            h2 = h2.withColumn("upto", F.sum("c").over(w2))
+            b2 = h2.where((F.col("upto") >= F.col("r1")) & (F.col("upto") - F.col("c") < F.col("r1"))) \
+                   .select(stratum, F.col("_h").alias("h_cut"),
+                           (F.col("r1") - (F.col("upto") - F.col("c"))).alias("r_in"))
+            inb = narrow.join(F.broadcast(b2), stratum).where(F.col("_h") == F.col("h_cut"))
+            order = [key]
+        else:
+            inb = inb.withColumn("r_in", F.col("r1"))
+            order = ["_h", key]
+        # Level 3: rank the few remaining rows.
+        w3 = Window.partitionBy(stratum).orderBy(*order)
+        cut = (inb.withColumn("_r", F.row_number().over(w3)).where(F.col("_r") == F.col("r_in"))
+               .select(stratum, F.col("_h").alias("h_cut"), F.col(key).alias("k_cut")))
+        cuts = {r[stratum]: (r["h_cut"], r["k_cut"]) for r in cut.collect()}
     rows = [(s, *cuts.get(s, (-1, None))) for s in quotas]
-    ktype = hashed.schema[key].dataType.simpleString()
+    ktype = narrow.schema[key].dataType.simpleString()
     return spark.createDataFrame(rows, f"{stratum} int, h_cut bigint, k_cut {ktype}")
 
 
@@ -99,10 +114,15 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     # The cut search reads (stratum, hash, key) several times: keep that narrow
     # projection (about 20 bytes a row) while it runs, then release it.
     narrow = base.select(stratum, "_h", key).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r[stratum]: r["c"] for r in narrow.groupBy(stratum).agg(F.count(F.lit(1)).alias("c")).collect()}
+    # Histogram of the top hash bits per stratum (at most 65,536 rows each);
+    # the stratum sizes are its sums, so no separate counting pass is needed.
+    hist = narrow.groupBy(stratum, F.shiftright("_h", 32 - _TOP_BITS).alias("_b")) \
+        .agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[stratum]: r["c"] for r in hist.groupBy(stratum).agg(F.sum("c").alias("c")).collect()}
     n = sum(counts.values())
     if stratified and any(c < 2 for c in counts.values()):
         narrow.unpersist()
+        hist.unpersist()
         raise SplitError(f"each class needs at least two rows to split, got {counts}")
     # Shares are exact decimals (0.2, 0.25): compute with fractions so that
     # ceil(0.2 * 15) is 3, not 4 as in binary floating point.
@@ -115,9 +135,10 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
         target = math.floor(share * n)
     quotas = largest_remainder(n, counts, target=target)
     try:
-        cuts = _cut_points(narrow, quotas, stratum, key)
+        cuts = _cut_points(narrow, hist, quotas, stratum, key)
     finally:
         narrow.unpersist()
+        hist.unpersist()
     picked = (F.col("_h") < F.col("h_cut")) | ((F.col("_h") == F.col("h_cut")) & (F.col(key) <= F.col("k_cut")))
     out = base.join(F.broadcast(cuts), stratum).withColumn(
         out_col, F.when(picked, F.lit(names[0])).otherwise(F.lit(names[1])))

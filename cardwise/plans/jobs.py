@@ -77,10 +77,13 @@ def register_candidates(spark: SparkSession, tables_dir: str, registry_dir: str
 
 def score_requests(spark: SparkSession, tables_dir: str, name: str = CHAMPION) -> DataFrame:
     """Answer valid requests with the Production model; rejected requests and
-    their reasons go to a separate output."""
+    their reasons go to a separate output. Both outputs come from one pass
+    over the requests, written as two partitions of one table."""
     work = scratch_path(spark, "requests")
     responses, rejected = rq.request_score(read_table(spark, tables_dir, "score_requests"),
                                            champion_form(spark, tables_dir, name), name)
-    rejected.write.mode("overwrite").parquet(os.path.join(work, "rejected"))
-    responses.write.mode("overwrite").parquet(os.path.join(work, "responses"))
-    return spark.read.parquet(os.path.join(work, "responses"))
+    both = responses.select(F.lit("answered").alias("outcome"), "*", F.lit(None).cast("string").alias("reason")) \
+        .unionByName(rejected.select(F.lit("rejected").alias("outcome"), "*"), allowMissingColumns=True)
+    both.write.mode("overwrite").partitionBy("outcome").parquet(os.path.join(work, "outcomes"))
+    out = spark.read.parquet(os.path.join(work, "outcomes")).where(F.col("outcome") == "answered")
+    return out.select("request_id", "received_at", "model_name", "model_version", "predictions")

@@ -105,7 +105,7 @@ def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataF
 
     def each(batch: DataFrame, batch_id: int):
         p = rq.parse_requests(batch)
-        ok = serving_versions(p.where(F.col("reason").isNull()), timeline, n_intervals)
+        ok = serving_versions(rq.accepted(p), timeline, n_intervals)
         usable = F.col("serving_version").isin(*forms.keys()) if forms else F.lit(False)
         preds = F.lit(None).cast("array<struct<label:int,probability:double>>")
         for v, form in forms.items():
@@ -115,7 +115,7 @@ def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataF
                                            preds.alias("predictions"))
         no_model = ok.where(~usable | F.col("serving_version").isNull()).select(
             "request_id", "received_at", F.lit("no_model").alias("reason"))
-        bad = p.where(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+        bad = rq.rejected(p).select("request_id", "received_at", "reason")
         answered.write.mode("overwrite").parquet(os.path.join(out_dir, "responses", f"batch={batch_id}"))
         bad.unionByName(no_model).write.mode("overwrite").parquet(
             os.path.join(out_dir, "rejected", f"batch={batch_id}"))
