@@ -70,18 +70,34 @@ def complete_rows(txns: DataFrame) -> Column:
     return ok
 
 
+def _form_params(f: LinearForm) -> Column:
+    return F.struct(F.lit(f.name).alias("name"), F.lit(f.version).cast("bigint").alias("version"),
+                    F.lit(f.intercept).cast("double").alias("b"),
+                    F.array(*[F.lit(f.weights.get(c)).cast("double") for c in FEATURES]).alias("w"),
+                    F.lit(f.mean).cast("double").alias("mean"), F.lit(f.scale).cast("double").alias("scale"))
+
+
 def score_with_forms(rows: DataFrame, forms: list[LinearForm], keep: list[str]) -> DataFrame:
     """One output row per (input row, form): name, version, kept columns, p.
 
+    Each row is paired with every form's parameters by exploding a literal
+    array (no join), then one 29-term expression scores the pair; the generated
+    code stays small however many forms there are. A missing weight counts 0.
     With no form the result is empty with the same schema.
     """
     if not forms:
         return rows.select(F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("version"),
                            *keep, F.lit(None).cast("double").alias("probability")).where(F.lit(False))
-    arr = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.version).cast("bigint").alias("version"),
-                             f.probability().alias("probability")) for f in forms])
-    return rows.select(*keep, F.explode(arr).alias("_s")).select(
-        "_s.name", "_s.version", *keep, "_s.probability")
+    pairs = rows.select(*keep, *[F.col(c).alias(f"_x{i}") for i, c in enumerate(FEATURES)],
+                        F.explode(F.array(*[_form_params(f) for f in forms])).alias("_f"))
+    z = F.col("_f.b")
+    for i, c in enumerate(FEATURES):
+        x = F.col(f"_x{i}")
+        if c == AMOUNT:
+            x = F.when(F.col("_f.mean").isNull(), x).otherwise((x - F.col("_f.mean")) / F.col("_f.scale"))
+        z = z + F.coalesce(F.col("_f.w")[i] * x, F.lit(0.0))
+    return pairs.select(F.col("_f.name").alias("name"), F.col("_f.version").alias("version"), *keep,
+                        sigmoid(z).alias("probability"))
 
 
 def batch_score(txns: DataFrame, forms: list[LinearForm], key: str = "id") -> DataFrame:
@@ -97,7 +113,9 @@ def _evaluate(rows: DataFrame, forms: list[LinearForm], label: str) -> DataFrame
     scored = score_with_forms(rows, forms, [label]).select(
         "name", "version", F.col(label).alias("label"),
         (F.col("probability") > 0.5).cast("int").alias("prediction"), F.col("probability").alias("score"))
-    return metric_bundle(scored, ["name", "version"])
+    # The metric passes read the scored rows several times: materialise them
+    # once in the checkpoint folder (this also cuts the lineage).
+    return metric_bundle(scored.checkpoint(), ["name", "version"])
 
 
 def version_backtest(rows: DataFrame, forms: list[LinearForm], label: str = "Class") -> DataFrame:
