@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwise.functions import tasks
+from cardwise.functions.partitions import spread
 from cardwise.functions.ranking import monotone_bucket, running_totals
 from cardwise.operators.validate import missing_expr
 from cardwise.schema import AMOUNT, FEATURES, KEY, LABEL
@@ -235,6 +236,7 @@ def class_density(df: DataFrame, features: list[str], label: str = LABEL) -> Dat
     features × classes × 200 partial sums cross the network.
     """
     long, stats = _density_inputs(df, features, label)
+    long = spread(long)
     # stats has one row per (feature, class): bounded by features × label domain.
     g = long.join(F.broadcast(stats.select("feature", "class", "bw", "lo", "step")), ["feature", "class"])
     g = g.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
