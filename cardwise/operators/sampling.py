@@ -111,9 +111,10 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     stratum = "_stratum"
     base = df.withColumn(stratum, F.col(label).cast("int") if stratified else F.lit(0))
     base = base.withColumn("_h", portable_hash(f"{seed}:{salt}", F.col(key)))
-    # The cut search reads (stratum, hash, key) several times: keep that narrow
-    # projection (about 20 bytes a row) while it runs, then release it.
-    narrow = base.select(stratum, "_h", key).persist(StorageLevel.MEMORY_AND_DISK)
+    # The cut search reads only (stratum, hash, key): a columnar re-read of two
+    # input columns, which at scale is cheaper than caching the projection.
+    # Inputs that are expensive to recompute should be written first.
+    narrow = base.select(stratum, "_h", key)
     # Histogram of the top hash bits per stratum (at most 65,536 rows each);
     # the stratum sizes are its sums, so no separate counting pass is needed.
     hist = narrow.groupBy(stratum, F.shiftright("_h", 32 - _TOP_BITS).alias("_b")) \
@@ -121,7 +122,6 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     counts = {r[stratum]: r["c"] for r in hist.groupBy(stratum).agg(F.sum("c").alias("c")).collect()}
     n = sum(counts.values())
     if stratified and any(c < 2 for c in counts.values()):
-        narrow.unpersist()
         hist.unpersist()
         raise SplitError(f"each class needs at least two rows to split, got {counts}")
     # Shares are exact decimals (0.2, 0.25): compute with fractions so that
@@ -137,7 +137,6 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     try:
         cuts = _cut_points(narrow, hist, quotas, stratum, key)
     finally:
-        narrow.unpersist()
         hist.unpersist()
     picked = (F.col("_h") < F.col("h_cut")) | ((F.col("_h") == F.col("h_cut")) & (F.col(key) <= F.col("k_cut")))
     out = base.join(F.broadcast(cuts), stratum).withColumn(
