@@ -201,3 +201,16 @@ def rejected_requests_per_day(spark, d):
 
 def repeated_requests(spark, d):
     return requests.duplicate_requests(_t(spark, d, "score_requests"))
+
+
+def serving_daily(spark, d, name=CHAMPION):
+    """Daily summary of what the serving versions of ``name`` answered, each
+    request scored with the version in Production at its received_at."""
+    from cardwise.streaming.scoring import score_as_of
+    versions = _t(spark, d, "model_versions")
+    timeline = registry.production_as_of(versions).where(F.col("name") == name)
+    used = timeline.select("name", "version").distinct()
+    forms = {f.version: f for f in scoring.version_forms(_t(spark, d, "model_weights"),
+                                                         _t(spark, d, "model_scalers"), used)}
+    answered, _ = score_as_of(_t(spark, d, "score_requests"), timeline, timeline.count(), forms, name)
+    return requests.serving_daily_summary(answered)

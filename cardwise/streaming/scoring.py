@@ -96,6 +96,29 @@ def serving_versions(batch: DataFrame, timeline: DataFrame, n_intervals: int) ->
         .where(F.col("from_ts").isNull() | cond).drop("_day")
 
 
+def score_as_of(requests: DataFrame, timeline: DataFrame, n_intervals: int, forms: dict[int, LinearForm],
+                model_name: str) -> tuple[DataFrame, DataFrame]:
+    """Score each accepted request with the version serving at its received_at.
+
+    Returns (answered, refused): refused holds validation failures with their
+    reason and accepted requests with no serving version with weights
+    (reason ``no_model``).
+    """
+    p = rq.parse_requests(requests)
+    ok = serving_versions(rq.accepted(p), timeline, n_intervals)
+    usable = F.col("serving_version").isin(*forms.keys()) if forms else F.lit(False)
+    preds = F.lit(None).cast("array<struct<label:int,probability:double>>")
+    for v, form in forms.items():
+        preds = F.when(F.col("serving_version") == v, rq.predictions_array(form, F.col("_maps"))).otherwise(preds)
+    answered = ok.where(usable).select("request_id", "received_at", F.lit(model_name).alias("model_name"),
+                                       F.col("serving_version").cast("string").alias("model_version"),
+                                       preds.alias("predictions"))
+    no_model = ok.where(~usable | F.col("serving_version").isNull()).select(
+        "request_id", "received_at", F.lit("no_model").alias("reason"))
+    bad = rq.rejected(p).select("request_id", "received_at", "reason")
+    return answered, bad.unionByName(no_model)
+
+
 def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataFrame,
                          forms: dict[int, LinearForm], model_name: str, out_dir: str, checkpoint: str):
     """Score each accepted request with the version serving at its received_at;
@@ -104,21 +127,9 @@ def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataF
     timeline = timeline.cache()
 
     def each(batch: DataFrame, batch_id: int):
-        p = rq.parse_requests(batch)
-        ok = serving_versions(rq.accepted(p), timeline, n_intervals)
-        usable = F.col("serving_version").isin(*forms.keys()) if forms else F.lit(False)
-        preds = F.lit(None).cast("array<struct<label:int,probability:double>>")
-        for v, form in forms.items():
-            preds = F.when(F.col("serving_version") == v, rq.predictions_array(form, F.col("_maps"))).otherwise(preds)
-        answered = ok.where(usable).select("request_id", "received_at", F.lit(model_name).alias("model_name"),
-                                           F.col("serving_version").cast("string").alias("model_version"),
-                                           preds.alias("predictions"))
-        no_model = ok.where(~usable | F.col("serving_version").isNull()).select(
-            "request_id", "received_at", F.lit("no_model").alias("reason"))
-        bad = rq.rejected(p).select("request_id", "received_at", "reason")
+        answered, refused = score_as_of(batch, timeline, n_intervals, forms, model_name)
         answered.write.mode("overwrite").parquet(os.path.join(out_dir, "responses", f"batch={batch_id}"))
-        bad.unionByName(no_model).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "rejected", f"batch={batch_id}"))
+        refused.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"batch={batch_id}"))
 
     return (source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
