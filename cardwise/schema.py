@@ -12,7 +12,7 @@ KEY = "id"
 # Columns a transaction table must carry before it may be staged.
 REQUIRED = FEATURES + [LABEL]
 # Column order of a written snapshot.
-CONTRACT_COLUMNS = [KEY] + FEATURES + [LABEL]
+STANDARD_COLUMNS = [KEY] + FEATURES + [LABEL]
 
 # Model families in their fixed order; the order breaks metric ties.
 FAMILIES = ["logistic_regression", "xgboost", "lightgbm"]
