@@ -133,7 +133,7 @@ def metric_bundle(pred: DataFrame, group_cols: list[str] = ("run_id",), exact: b
                     _ap(F.col("P"), F.col("ap_num")).alias("avg_precision"))
 
 
-# DuckDB SQL stating what these queries return, over a ``predictions`` view of what the metrics return.; the tests compare with it.
+# DuckDB SQL stating what these queries return, over a ``predictions`` view; the tests compare with it.
 
 _LABELLED_SQL = """
 x AS (SELECT run_id, CASE WHEN label = 1 THEN 1 ELSE 0 END AS pos,

@@ -284,7 +284,7 @@ def split_balance(split: DataFrame, label: str = LABEL) -> DataFrame:
                     F.try_divide(F.col("positives").cast("double"), F.col("rows")).alias("positive_rate")))
 
 
-# DuckDB SQL stating what these queries return, over a ``card_txns`` view.; the tests compare with it.
+# DuckDB SQL stating what these queries return, over a ``card_txns`` view; the tests compare with it.
 
 DUPLICATE_COUNT_SQL = """
 SELECT count(*)::BIGINT AS rows, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_txns)))::BIGINT

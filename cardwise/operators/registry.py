@@ -120,7 +120,7 @@ def promotion_events(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     return new_none.unionByName(new_prod).unionByName(archived)
 
 
-# DuckDB SQL stating what these queries return, over views model_versions and run_metrics.; the tests compare with it.
+# DuckDB SQL stating what these queries return, over views model_versions and run_metrics; the tests compare with it.
 
 _CURRENT_SQL = """
 cur AS (SELECT name, version, run_id, stage, changed_at FROM (

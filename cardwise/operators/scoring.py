@@ -152,7 +152,7 @@ def champion_challenger(rows: DataFrame, forms: list[LinearForm], production: Da
                       (F.col("challenger_f1") - F.col("champion_f1")).alias("f1_delta"))
 
 
-# DuckDB SQL stating what these queries return, over the transaction and registry views.; the tests compare with it.
+# DuckDB SQL stating what these queries return, over the transaction and registry views; the tests compare with it.
 
 _FEATURE_ORDER = FEATURES
 
