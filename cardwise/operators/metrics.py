@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import safe_ratio
 from cardwise.functions.ranking import monotone_bucket, running_totals
 
-# Buckets per unit of logit for the binned metrics. A pair of scores is only
-# treated as tied when both fall in a bin this narrow (≈ 2.4e-4 wide near 0.5).
-BINNED_RESOLUTION = 1024
+# Bins per unit of logit for the binned metrics. Scores are only treated as
+# tied when both fall in a bin this narrow (about 1.5e-5 wide near 0.5). Average
+# precision moves even when two positives share a bin, so the bins are fine;
+# a run still has at most about 16,384 × 40 occupied bins.
+BINNED_RESOLUTION = 16384
 
 
 def prepare(pred: DataFrame, group_cols: list[str], label: str = "label",
@@ -83,7 +85,7 @@ def _ranking_sums(x: DataFrame, g: list[str], exact: bool) -> DataFrame:
             F.sum(F.col("pos") * F.col("called")).alias("tp"),
             F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
         ranked = running_totals(binned, g, "s", ["p", "n"], descending=True,
-                                bucket_of=lambda c: F.floor(c / 4096))
+                                bucket_of=lambda c: F.floor(c / BINNED_RESOLUTION))
     tp_i, fp_i = F.col("p_upto"), F.col("n_upto")
     return ranked.groupBy(*g).agg(
         F.sum("p").cast("bigint").alias("P"),
