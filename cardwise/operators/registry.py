@@ -189,3 +189,16 @@ SELECT c.name, candidate_run_id, candidate_family, candidate_metric, l.version A
             WHEN candidate_metric - l.metric_value >= 0.0 THEN 'beats' ELSE 'did_not_beat' END AS reason_code
 FROM c LEFT JOIN lookup l USING (name)
 """
+
+PRODUCTION_AS_OF_SQL = """
+WITH pts AS (SELECT DISTINCT name, changed_at AS t FROM model_versions),
+st AS (SELECT p.name, p.t, e.version, e.stage,
+              row_number() OVER (PARTITION BY p.name, p.t, e.version ORDER BY e.changed_at DESC, e.event_id DESC) AS rk
+       FROM pts p JOIN model_versions e ON e.name = p.name AND e.changed_at <= p.t),
+serv AS (SELECT name, t, max(version) FILTER (WHERE stage = 'Production' AND rk = 1) AS v FROM st GROUP BY name, t),
+chg AS (SELECT *, lag(v) OVER (PARTITION BY name ORDER BY t) AS pv,
+               row_number() OVER (PARTITION BY name ORDER BY t) AS i FROM serv),
+starts AS (SELECT name, t, v FROM chg WHERE (i = 1 AND v IS NOT NULL) OR (i > 1 AND v IS DISTINCT FROM pv)),
+iv AS (SELECT name, v AS version, t AS from_ts, lead(t) OVER (PARTITION BY name ORDER BY t) AS to_ts FROM starts)
+SELECT name, version, from_ts, to_ts FROM iv WHERE version IS NOT NULL
+"""
