@@ -79,12 +79,13 @@ def _whiskers(vals: DataFrame, quartiles: DataFrame) -> DataFrame:
     fences = quartiles.select("class", "n", "q1", "median", "q3",
                               (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
                               (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    # One row per class: bounded by the label domain.
-    joined = vals.join(F.broadcast(fences.select("class", "lo", "hi")), "class")
+    # One row per label value: adaptive execution broadcasts it when its
+    # measured size is small and shuffles otherwise.
+    joined = vals.join(fences.select("class", "lo", "hi"), "class")
     wh = joined.groupBy("class").agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"))
-    outl = (joined.join(F.broadcast(wh), "class")
+    outl = (joined.join(wh, "class")
             .groupBy("class")
             .agg(F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
                  .alias("outliers")))
@@ -236,11 +237,12 @@ def class_density(df: DataFrame, features: list[str], label: str = LABEL) -> Dat
     """
     long, stats = _density_inputs(df, features, label)
     long = spread(long)
-    # stats has one row per (feature, class): bounded by features × label domain.
-    g = long.join(F.broadcast(stats.select("feature", "class", "bw", "lo", "step")), ["feature", "class"])
+    # stats has one row per (feature, label value); adaptive execution
+    # broadcasts it when its measured size is small.
+    g = long.join(stats.select("feature", "class", "bw", "lo", "step"), ["feature", "class"])
     g = g.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
     sums = g.groupBy("feature", "class", "point").agg(F.sum(_kernel(_grid_x(), F.col("x"))).alias("k"))
-    return (sums.join(F.broadcast(stats), ["feature", "class"])
+    return (sums.join(stats, ["feature", "class"])
             .select("feature", "class", F.col("point").cast("int").alias("point"), _grid_x().alias("x"),
                     (F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density")))
 
@@ -255,14 +257,14 @@ def class_density_binned(df: DataFrame, features: list[str], label: str = LABEL,
     grows with the row count.
     """
     long, stats = _density_inputs(df, features, label)
-    g = long.join(F.broadcast(stats.select("feature", "class", "bw", "mn")), ["feature", "class"])
+    g = long.join(stats.select("feature", "class", "bw", "mn"), ["feature", "class"])
     binned = g.groupBy("feature", "class",
                        F.floor((F.col("x") - F.col("mn")) / (F.col("bw") / bins_per_bandwidth)).alias("bin")) \
               .agg(F.count(F.lit(1)).alias("w"), F.avg("x").alias("c"))
-    e = binned.join(F.broadcast(stats.select("feature", "class", "bw", "lo", "step")), ["feature", "class"])
+    e = binned.join(stats.select("feature", "class", "bw", "lo", "step"), ["feature", "class"])
     e = e.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
     sums = e.groupBy("feature", "class", "point").agg(F.sum(F.col("w") * _kernel(_grid_x(), F.col("c"))).alias("k"))
-    return (sums.join(F.broadcast(stats), ["feature", "class"])
+    return (sums.join(stats, ["feature", "class"])
             .select("feature", "class", F.col("point").cast("int").alias("point"), _grid_x().alias("x"),
                     (F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density")))
 

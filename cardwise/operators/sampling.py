@@ -134,6 +134,9 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     else:
         target = math.floor(share * n)
     quotas = largest_remainder(n, counts, target=target)
+    # The per-stratum tables below (quotas, boundary buckets, cuts) have one
+    # row per stratum, already counted on the driver, so broadcasting them is
+    # bounded by that count.
     try:
         cuts = _cut_points(narrow, hist, quotas, stratum, key)
     finally:
