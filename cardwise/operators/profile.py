@@ -203,14 +203,14 @@ GRID_POINTS = 200
 
 
 def _density_inputs(df: DataFrame, features: list[str], label: str) -> tuple[DataFrame, DataFrame]:
-    """Long (feature, class, x) values and per-group bandwidth and grid ends."""
+    """Long (f, class, x) values (f = feature index) and per-group bandwidth
+    and grid ends. Integer keys keep the large grid aggregation cheap."""
     long = df.select(F.col(label).cast("int").alias("class"),
-                     F.explode(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                                  F.col(f"`{f}`").cast("double").alias("x"))
-                                         for f in features])).alias("e")) \
-             .select("class", "e.feature", "e.x") \
+                     F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"`{f}`").cast("double").alias("x"))
+                                         for i, f in enumerate(features)])).alias("e")) \
+             .select("class", "e.f", "e.x") \
              .where(F.col("class").isNotNull() & F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = long.groupBy("feature", "class").agg(
+    stats = long.groupBy("f", "class").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd"),
         F.min("x").alias("mn"), F.max("x").alias("mx"))
     stats = (stats.where((F.col("n") >= 2) & (F.col("sd") > 0))
@@ -220,6 +220,10 @@ def _density_inputs(df: DataFrame, features: list[str], label: str) -> tuple[Dat
     return long, stats
 
 
+def _feature_name(features: list[str]) -> F.Column:
+    return F.element_at(F.array(*[F.lit(f) for f in features]), F.col("f") + 1)
+
+
 def _grid_x() -> F.Column:
     return F.col("lo") + F.col("point") * F.col("step")
 
@@ -239,11 +243,12 @@ def class_density(df: DataFrame, features: list[str], label: str = LABEL) -> Dat
     long = spread(long)
     # stats has one row per (feature, label value); adaptive execution
     # broadcasts it when its measured size is small.
-    g = long.join(stats.select("feature", "class", "bw", "lo", "step"), ["feature", "class"])
+    g = long.join(stats.select("f", "class", "bw", "lo", "step"), ["f", "class"])
     g = g.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
-    sums = g.groupBy("feature", "class", "point").agg(F.sum(_kernel(_grid_x(), F.col("x"))).alias("k"))
-    return (sums.join(stats, ["feature", "class"])
-            .select("feature", "class", F.col("point").cast("int").alias("point"), _grid_x().alias("x"),
+    sums = g.groupBy("f", "class", "point").agg(F.sum(_kernel(_grid_x(), F.col("x"))).alias("k"))
+    return (sums.join(stats, ["f", "class"])
+            .select(_feature_name(features).alias("feature"), "class", F.col("point").cast("int").alias("point"),
+                    _grid_x().alias("x"),
                     (F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density")))
 
 
@@ -257,15 +262,16 @@ def class_density_binned(df: DataFrame, features: list[str], label: str = LABEL,
     grows with the row count.
     """
     long, stats = _density_inputs(df, features, label)
-    g = long.join(stats.select("feature", "class", "bw", "mn"), ["feature", "class"])
-    binned = g.groupBy("feature", "class",
+    g = long.join(stats.select("f", "class", "bw", "mn"), ["f", "class"])
+    binned = g.groupBy("f", "class",
                        F.floor((F.col("x") - F.col("mn")) / (F.col("bw") / bins_per_bandwidth)).alias("bin")) \
               .agg(F.count(F.lit(1)).alias("w"), F.avg("x").alias("c"))
-    e = binned.join(stats.select("feature", "class", "bw", "lo", "step"), ["feature", "class"])
+    e = binned.join(stats.select("f", "class", "bw", "lo", "step"), ["f", "class"])
     e = e.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
-    sums = e.groupBy("feature", "class", "point").agg(F.sum(F.col("w") * _kernel(_grid_x(), F.col("c"))).alias("k"))
-    return (sums.join(stats, ["feature", "class"])
-            .select("feature", "class", F.col("point").cast("int").alias("point"), _grid_x().alias("x"),
+    sums = e.groupBy("f", "class", "point").agg(F.sum(F.col("w") * _kernel(_grid_x(), F.col("c"))).alias("k"))
+    return (sums.join(stats, ["f", "class"])
+            .select(_feature_name(features).alias("feature"), "class", F.col("point").cast("int").alias("point"),
+                    _grid_x().alias("x"),
                     (F.col("k") / (F.col("n") * F.col("bw") * math.sqrt(2 * math.pi))).alias("density")))
 
 
