@@ -96,8 +96,11 @@ def score_with_forms(rows: DataFrame, forms: list[LinearForm], keep: list[str])
         if c == AMOUNT:
             x = F.when(F.col("_f.mean").isNull(), x).otherwise((x - F.col("_f.mean")) / F.col("_f.scale"))
         z = z + F.coalesce(F.col("_f.w")[i] * x, F.lit(0.0))
-    return pairs.select(F.col("_f.name").alias("name"), F.col("_f.version").alias("version"), *keep,
-                        sigmoid(z).alias("probability"))
+    # Emitted through a one-element generator: later steps read the computed
+    # probability instead of inlining the 29-term expression at every use.
+    out = F.struct(F.col("_f.name").alias("name"), F.col("_f.version").alias("version"),
+                   *[F.col(k) for k in keep], sigmoid(z).alias("probability"))
+    return pairs.select(F.inline(F.array(out)))
 
 
 def batch_score(txns: DataFrame, forms: list[LinearForm], key: str = "id") -> DataFrame:
@@ -113,9 +116,7 @@ def _evaluate(rows: DataFrame, forms: list[LinearForm], label: str) -> DataFrame
     scored = score_with_forms(rows, forms, [label]).select(
         "name", "version", F.col(label).alias("label"),
         (F.col("probability") > 0.5).cast("int").alias("prediction"), F.col("probability").alias("score"))
-    # The metric passes read the scored rows several times: materialise them
-    # once in the checkpoint folder (this also cuts the lineage).
-    return metric_bundle(scored.checkpoint(), ["name", "version"])
+    return metric_bundle(scored, ["name", "version"])
 
 
 def version_backtest(rows: DataFrame, forms: list[LinearForm], label: str = "Class") -> DataFrame:
