@@ -62,35 +62,32 @@ class LineField:
         penalty; classes count alike, however many documents each has."""
         if len(set(labels)) < 2:
             return self
-        n, longest = len(lines), max(map(len, lines))
-        x = np.zeros((n, longest, _WIDTH), np.int64)
-        live = np.zeros((n, longest), bool)
-        for i, rows in enumerate(lines):
-            x[i, :len(rows)], live[i, :len(rows)] = rows, True
-        y, many = np.array(labels), Counter(labels)
-        weight = np.array([0.5 / many[label] for label in labels]) / live.sum(axis=1)
+        order = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
+        sizes = np.array([len(lines[i]) for i in order])
+        live = np.arange(sizes[0]) < sizes[:, None]
+        active = live.sum(axis=0)                  # longest first: at each step the first ones go on
+        x = np.concatenate([lines[i] for i in order])
+        y, many = np.array([labels[i] for i in order]), Counter(labels)
+        weight = (np.array([0.5 / many[label] for label in y]) / sizes)[:, None] * live
         truth = np.eye(2)[y][:, None, :] * live[..., None]
+        scores, forward, backward = np.zeros((3, *live.shape, 2))
         for _ in range(rounds):
-            scores = self.emit[x].sum(axis=2)
-            forward, backward = np.zeros((n, longest, 2)), np.zeros((n, longest, 2))
-            forward[:, 0] = scores[:, 0]
-            for t in range(1, longest):
-                new = np.logaddexp.reduce(forward[:, t - 1, :, None] + self.step, axis=1) + scores[:, t]
-                forward[:, t] = np.where(live[:, t, None], new, forward[:, t - 1])
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)
-            for t in range(longest - 2, -1, -1):
-                new = np.logaddexp.reduce(self.step + (scores[:, t + 1] + backward[:, t + 1])[:, None, :], axis=2)
-                backward[:, t] = np.where(live[:, t + 1, None], new, 0)
-            chance = np.exp(forward + backward - total[:, None, None]) * live[..., None]
-            pull = (truth - chance) * weight[:, None, None]
-            change = np.zeros_like(self.emit)
-            for kind in range(_WIDTH):
-                np.add.at(change, x[..., kind], pull)
-            pairs = np.exp(forward[:, :-1, :, None] + self.step + (scores + backward)[:, 1:, None, :]
-                           - total[:, None, None, None])
-            real = (truth[:, :-1, :, None] * truth[:, 1:, None, :] - pairs) * live[:, 1:, None, None]
+            scores[live] = self.emit[x].sum(axis=1)
+            forward[:, 0], backward[:] = scores[:, 0], 0
+            for t, n in enumerate(active[1:], 1):
+                forward[:n, t] = np.logaddexp.reduce(forward[:n, t - 1, :, None] + self.step, axis=1) + scores[:n, t]
+            for t, n in reversed([*enumerate(active[1:])]):
+                backward[:n, t] = np.logaddexp.reduce(self.step + (scores[:n, t + 1] + backward[:n, t + 1])[:, None, :], axis=2)
+            total = np.logaddexp.reduce(forward[np.arange(len(sizes)), sizes - 1], axis=1)
+            pull = ((truth - np.exp(forward + backward - total[:, None, None])) * weight[..., None])[live]
+            change = np.stack([sum(np.bincount(column, pull[:, label], len(self.emit)) for column in x.T)
+                               for label in (_CONTENT, _BOILERPLATE)], axis=1)
+            after = live[:, 1:]
+            pairs = np.exp((forward[:, :-1] - total[:, None, None])[after][:, :, None] + self.step
+                           + (scores + backward)[:, 1:][after][:, None, :])
+            real = truth[:, :-1][after][:, :, None] * truth[:, 1:][after][:, None, :]
             self.emit += rate * (change - 1e-3 * self.emit)
-            self.step += rate * ((real * weight[:, None, None, None]).sum(axis=(0, 1)) - 1e-2 * self.step)
+            self.step += rate * (((real - pairs) * weight[:, 1:][after][:, None, None]).sum(axis=0) - 1e-2 * self.step)
         return self
 
     def decode(self, lines: np.ndarray) -> np.ndarray:
