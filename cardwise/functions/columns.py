@@ -26,6 +26,13 @@ def nan_as_null(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def number_text(text: Column) -> Column:
+    """The double that decimal text denotes; nan, inf and infinity in any case are read
+    too, all other text (``1d``, ``0x1p3``) gives NULL."""
+    decimal = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|nan|inf|infinity)\s*$"
+    return F.when(text.rlike(decimal), F.trim(text).try_cast("double"))
+
+
 def portable_hash(salt: str, key: str | Column) -> Column:
     """First eight hex digits of md5('<salt>:<key>') as a bigint in [0, 2^32).
 

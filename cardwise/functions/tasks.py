@@ -46,12 +46,13 @@ def pair_comoments(columns: list[str], means: list[float]):
     """A mapInPandas function emitting, once per task, the pairwise-complete
     co-moments of every column pair (a ≤ b): n, Σx, Σy, Σx², Σy², Σxy, all
     taken around the global means so that no precision is lost to large
-    offsets (ids, amounts)."""
+    offsets (ids, amounts), and the range of either column over the shared rows."""
     k = len(columns)
     mu = np.asarray(means, dtype="float64")
     iu = np.triu_indices(k)
 
     def run(batches):
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k)); sxy = np.zeros((k, k))
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
@@ -62,7 +63,12 @@ def pair_comoments(columns: list[str], means: list[float]):
             sx += x0.T @ mf
             sxx += (x0 * x0).T @ mf
             sxy += x0.T @ x0
+            for j in range(k):
+                shared = x[m[:, j]]
+                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(shared, axis=0, initial=-np.inf))
         yield pd.DataFrame({"a": iu[0].astype("int32"), "b": iu[1].astype("int32"),
                             "n": n[iu], "sx": sx[iu], "sy": sx.T[iu], "sxx": sxx[iu],
-                            "syy": sxx.T[iu], "sxy": sxy[iu]})
+                            "syy": sxx.T[iu], "sxy": sxy[iu],
+                            "low_x": low[iu], "high_x": high[iu], "low_y": low.T[iu], "high_y": high.T[iu]})
     return run

@@ -155,19 +155,18 @@ def _pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
     added. NULL when fewer than two rows or a constant column.
     """
     num = _numeric_view(df, cols)
-    stats = num.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
-                    *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    stats = num.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     means = [float(stats[f"m{i}"]) if stats[f"m{i}"] is not None else 0.0 for i in range(len(cols))]
-    constant = [stats[f"lo{i}"] is None or stats[f"lo{i}"] == stats[f"hi{i}"] for i in range(len(cols))]
-    schema = "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    ranges = ["low_x", "high_x", "low_y", "high_y"]
+    schema = "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double, " + \
+        ", ".join(f"{c} double" for c in ranges)
     parts = num.mapInPandas(tasks.pair_comoments(cols, means), schema)
-    sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+    sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
+                                       *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in ranges])
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
-    const = F.array(*[F.lit(c) for c in constant])
-    r = F.when((F.col("n") >= 2) & ~F.element_at(const, F.col("a") + 1) & ~F.element_at(const, F.col("b") + 1)
+    r = F.when((F.col("n") >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
                & (cxx > 0) & (cyy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
     names = F.array(*[F.lit(c) for c in cols])

@@ -117,7 +117,12 @@ def promotion_events(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     prev = production_versions(versions).select("name", F.col("version").alias("pv"), F.col("run_id").alias("prun"))
     archived = prom.join(prev, "name").select("name", F.col("pv").alias("version"),
                                               F.col("prun").alias("run_id"), F.lit("Archived").alias("stage"))
-    return new_none.unionByName(new_prod).unionByName(archived)
+    events = new_none.unionByName(new_prod).unionByName(archived)
+    # Ids go on from the last one: a new version is None before it is in Production.
+    last = versions.agg(F.coalesce(F.max("event_id"), F.lit(0)).alias("_last"))
+    order = Window.orderBy("name", F.array_position(F.array(*map(F.lit, ("None", PRODUCTION, "Archived"))), F.col("stage")))
+    return (events.crossJoin(F.broadcast(last))
+            .select((F.col("_last") + F.row_number().over(order)).alias("event_id"), "name", "version", "run_id", "stage"))
 
 
 # DuckDB SQL stating what these queries return, over views model_versions and run_metrics; the tests compare with it.

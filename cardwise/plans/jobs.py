@@ -63,7 +63,7 @@ def register_candidates(spark: SparkSession, tables_dir: str, registry_dir: str
     decisions_path = os.path.join(work, "decisions")
     promotion_decisions(spark, tables_dir, metric, min_delta).write.mode("overwrite").parquet(decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     events = registry.promotion_events(decisions, versions).withColumn("changed_at", F.lit(now))
     events.write.mode("append").parquet(os.path.join(work, "model_versions_appended"))
     written = spark.read.parquet(os.path.join(work, "model_versions_appended")).where(F.col("changed_at") == F.lit(now))

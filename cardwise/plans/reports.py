@@ -212,5 +212,5 @@ def serving_daily(spark, d, name=CHAMPION):
     used = timeline.select("name", "version").distinct()
     forms = {f.version: f for f in scoring.version_forms(_t(spark, d, "model_weights"),
                                                          _t(spark, d, "model_scalers"), used)}
-    answered, _ = score_as_of(_t(spark, d, "score_requests"), timeline, timeline.count(), forms, name)
+    answered, _ = score_as_of(_t(spark, d, "score_requests"), timeline, forms, name)
     return requests.serving_daily_summary(answered)

@@ -21,7 +21,7 @@ class RunLog:
 
     def start(self, run_name: str, parent: str | None = None, tags: dict | None = None) -> str:
         rid = uuid.uuid4().hex
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         self.runs.append([rid, self.experiment_id, run_name, parent, "FINISHED", "active", now, now])
         base = {"sys.run_name": run_name, "registered_model": self.registered_model,
                 "execution_id": self.execution_id}
@@ -35,7 +35,7 @@ class RunLog:
         self.params += [(rid, k, v if isinstance(v, str) else repr(v)) for k, v in params.items()]
 
     def log_metrics(self, rid: str, metrics: dict):
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         self.metrics += [(rid, k, float(v), 0, now) for k, v in metrics.items() if v is not None]
 
     def write(self, spark: SparkSession, folder: str):

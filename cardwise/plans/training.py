@@ -189,7 +189,7 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
         events = [(name, new_version, best["run_id"], "None"), (name, new_version, best["run_id"], "Production")]
         if inc_v is not None:
             events.append((name, inc_v, lookup["run_id"], "Archived"))
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     ev = spark.createDataFrame([(e[0], e[1], e[2], e[3], now) for e in events],
                                "name string, version bigint, run_id string, stage string, changed_at timestamp")
     ev.write.mode("overwrite").parquet(os.path.join(work, "events"))
@@ -210,8 +210,9 @@ def _fingerprint(*parts) -> str:
 
 def content_fingerprint(df: DataFrame) -> str:
     """Row count and an order-independent hash sum of all rows (one scan)."""
+    cells = [F.col(f"`{c}`") for c in df.columns]   # the hash alone passes over NULLs
     r = df.agg(F.count(F.lit(1)).alias("n"),
-               F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")).alias("h")).first()
+               F.sum(F.xxhash64(*cells, *[c.isNull() for c in cells]).cast("decimal(38,0)")).alias("h")).first()
     return f"{r['n']}:{r['h']}"
 
 
@@ -301,7 +302,8 @@ class TrainingRun:
         if stop_after == "train":
             return None
 
-        fp = _fingerprint(fp, "register", content_fingerprint(versions), p["metric"], p["min_delta"])
+        fp = _fingerprint(fp, "register", content_fingerprint(versions), content_fingerprint(run_metrics),
+                          p["metric"], p["min_delta"])
 
         def register():
             manifest = sp.read.parquet(os.path.join(self._dir("train"), "manifest"))

@@ -65,3 +65,8 @@ def stream_request_score(spark: SparkSession, tables_dir: str, name: str = CHAMP
     if include_rejected:
         return responses, ss.read_output(spark, os.path.join(work, "rejected"), ss.REJECT_SCHEMA)
     return responses
+
+
+def stream_request_rejections(spark: SparkSession, tables_dir: str, name: str = CHAMPION) -> DataFrame:
+    """Every request of the stream that got no answer, with its reason."""
+    return stream_request_score(spark, tables_dir, name, include_rejected=True)[1]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,8 +55,10 @@ def stream_score(spark: SparkSession, source: DataFrame, cache: FormCache, out_d
 def read_output(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(out_dir).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)   # no batch has been written
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -74,29 +77,23 @@ RESPONSE_SCHEMA = ("request_id bigint, received_at timestamp, model_name string,
                    "predictions array<struct<label:int,probability:double>>")
 REJECT_SCHEMA = "request_id bigint, received_at timestamp, reason string"
 
-# Largest serving timeline joined by broadcast; larger ones join by day.
-BROADCAST_INTERVALS = 100_000
 
+def serving_versions(batch: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Attach the version serving at each row's received_at; NULL when none was.
 
-def serving_versions(batch: DataFrame, timeline: DataFrame, n_intervals: int) -> DataFrame:
-    """Attach the version serving at each row's received_at (as-of lookup).
-
-    The timeline of one name is registry-sized; its size is checked and it is
-    broadcast when small, otherwise both sides are keyed by day.
+    Intervals are listed under each day they touch, so the join has the day as its key
+    and compares a row only with that day's intervals. Every row is kept once.
     """
-    cond = (F.col("received_at") >= F.col("from_ts")) & \
+    last = F.lit(batch.agg(F.max("received_at")).first()[0]).cast("timestamp")
+    days = (timeline.where(F.col("from_ts") <= last)
+            .select(F.col("version").alias("serving_version"), "from_ts", "to_ts",
+                    F.explode(F.sequence(F.to_date("from_ts"), F.to_date(F.least("to_ts", last)))).alias("_day")))
+    serving = (F.to_date("received_at") == F.col("_day")) & (F.col("received_at") >= F.col("from_ts")) & \
         (F.col("to_ts").isNull() | (F.col("received_at") < F.col("to_ts")))
-    t = timeline.select(F.col("version").alias("serving_version"), "from_ts", "to_ts")
-    if n_intervals <= BROADCAST_INTERVALS:
-        return batch.join(F.broadcast(t), cond, "left")
-    last = batch.agg(F.max("received_at")).first()[0]
-    days = t.withColumn("_day", F.explode(F.sequence(F.to_date("from_ts"),
-                                                      F.to_date(F.coalesce("to_ts", F.lit(last))))))
-    return batch.withColumn("_day", F.to_date("received_at")).join(days, ["_day"], "left") \
-        .where(F.col("from_ts").isNull() | cond).drop("_day")
+    return batch.join(days, serving, "left").drop("_day")
 
 
-def score_as_of(requests: DataFrame, timeline: DataFrame, n_intervals: int, forms: dict[int, LinearForm],
+def score_as_of(requests: DataFrame, timeline: DataFrame, forms: dict[int, LinearForm],
                 model_name: str) -> tuple[DataFrame, DataFrame]:
     """Score each accepted request with the version serving at its received_at.
 
@@ -105,7 +102,7 @@ def score_as_of(requests: DataFrame, timeline: DataFrame, n_intervals: int, form
     (reason ``no_model``).
     """
     p = rq.parse_requests(requests)
-    ok = serving_versions(rq.accepted(p), timeline, n_intervals)
+    ok = serving_versions(rq.accepted(p), timeline)
     usable = F.col("serving_version").isin(*forms.keys()) if forms else F.lit(False)
     preds = F.lit(None).cast("array<struct<label:int,probability:double>>")
     for v, form in forms.items():
@@ -123,11 +120,10 @@ def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataF
                          forms: dict[int, LinearForm], model_name: str, out_dir: str, checkpoint: str):
     """Score each accepted request with the version serving at its received_at;
     rejected requests (and those with no serving model) go to ``rejected``."""
-    n_intervals = timeline.count()
     timeline = timeline.cache()
 
     def each(batch: DataFrame, batch_id: int):
-        answered, refused = score_as_of(batch, timeline, n_intervals, forms, model_name)
+        answered, refused = score_as_of(batch, timeline, forms, model_name)
         answered.write.mode("overwrite").parquet(os.path.join(out_dir, "responses", f"batch={batch_id}"))
         refused.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"batch={batch_id}"))
 

@@ -136,3 +136,11 @@ def test_box_stats_exact_and_approx(spark):
             lo = max(0, math.floor(p * (n - 1) - 0.001 * n))
             hi = min(n - 1, math.ceil(p * (n - 1) + 0.001 * n))
             assert a[lo] <= approx[c][name] <= a[hi]
+
+
+def test_column_constant_over_shared_rows_has_no_correlation(spark):
+    from cardwise.operators.profile import correlation_matrix
+    rows = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (7.3, None)]
+    got = correlation_matrix(spark.createDataFrame(rows, "V1 double, V2 double"), ["V1", "V2"])
+    assert {(r["col_a"], r["col_b"]): r["r"] for r in got.collect()} == {
+        ("V1", "V1"): 1.0, ("V2", "V2"): 1.0, ("V1", "V2"): None, ("V2", "V1"): None}

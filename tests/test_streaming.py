@@ -76,3 +76,23 @@ def test_production_cache_reads_registry(spark, tmp_path):
     _setup(spark, d)
     forms = production_cache(spark, d).current()
     assert [(f.name, f.version) for f in forms] == [("m", 1)]
+
+
+def test_each_request_is_answered_or_refused_once(spark):
+    """Made-up requests around the first version's start and a switch on one day."""
+    import datetime as dt
+
+    from cardwise.operators.scoring import LinearForm
+    from cardwise.streaming.scoring import score_as_of
+
+    at = lambda day, hour: dt.datetime(2026, 11, day, hour)
+    body = '{"transactions": [{"Amount": 1}]}'
+    requests = spark.createDataFrame(
+        [(1, at(3, 1), body), (2, at(3, 9), body), (3, at(3, 20), body), (4, at(9, 0), body), (5, at(1, 0), body), (6, at(3, 9), "x")],
+        "request_id bigint, received_at timestamp, body string")
+    timeline = spark.createDataFrame([(1, at(3, 8), at(3, 20)), (2, at(3, 20), None)],
+                                     "version bigint, from_ts timestamp, to_ts timestamp")
+    forms = {v: LinearForm("m", v, 0.0, {"Amount": 1.0}, 0.0, 1.0) for v in (1, 2)}
+    answered, refused = score_as_of(requests, timeline, forms, "m")
+    assert {r["request_id"]: r["model_version"] for r in answered.collect()} == {2: "1", 3: "2", 4: "2"}
+    assert sorted((r["request_id"], r["reason"]) for r in refused.collect()) == [(1, "no_model"), (5, "no_model"), (6, "bad_json")]
