@@ -1,9 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every document gets a virtual time: the words its source has served when half of
-the document is out, divided by the source's target. Documents of all sources are
-then served in the order of that time until the total budget is reached. Measuring
-at half of a document rounds to the nearest whole document; none is cut.
+the document is out, divided by the source's target. At time t all sources together
+have served t times the budget, so the mix ends at time 1. Measuring at half of a
+document rounds each source to its nearest whole document; none is cut, and a very
+long one does not push other sources off their targets.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_REPEATS = 2
 SEED = 17
-_BUCKETS = 4096
 
 
 def word_count(text: str | Column) -> Column:
@@ -76,10 +76,7 @@ def mix_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float
     queue = (served.select("source_no", "size", "place", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1)))
                            .alias("pass"), first.alias("first"), again.alias("again"))
              .select("source_no", "size", "place", "pass", (F.col("first") + F.col("pass") * F.col("again")).alias("time")))
-    evenly = F.floor(F.lit(_BUCKETS) * F.col("time") / (F.col("time") + 1))
-    queue = total_before(queue, [], evenly, ["time", "source_no", "pass", "place", "size"], "size", "total")
-    words = targets.agg((F.lit(budget) * F.sum("source_size")).alias("budget"))
-    taken = queue.crossJoin(F.broadcast(words)).where(F.col("total") + F.col("size") / 2 <= F.col("budget"))
+    taken = queue.where("time <= 1")
     last = (taken.groupBy("source_no", "pass").agg(F.max("place").alias("place"))
             .groupBy("source_no").agg(F.collect_list("place").alias("last")))
     return staged(targets.join(last, "source_no", "left"), "mix-plan")
@@ -95,18 +92,24 @@ def repeats(doc_id: str, size: Column) -> Column:
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = BUDGET,
         max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, each as often as the mix takes it.
+    """The mixed corpus: rows of ``docs``, each as often as the mix takes it, sorted over all
+    partitions by virtual time, so that every part of it has the sources' proportions.
+
+    The sort takes the time that a place in the shuffled order has on average.
 
     Null texts have no words; null sources form one source; rows that share a
     ``doc_id`` are taken together; an empty table gives an empty mix.
     """
     sizes = staged(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
-    plan = small(mix_plan(sizes, weights, budget, max_repeats)).select(F.col("source").alias("_source"), "last")
+    plan = small(mix_plan(sizes, weights, budget, max_repeats)).select(
+        F.col("source").alias("_source"), "last", F.try_divide(F.col("source_size"), F.col("target")).alias("_pace"))
     rows = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), F.col("source").alias("_of"),
                        F.rlike(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("int").alias("_size"))
     taken = rows.join(plan, F.col("_of").eqNullSafe(F.col("_source"))).withColumn("_n", repeats("_id", F.col("_size")))
-    return (taken.where("_n > 0").select("_doc", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-            .select("_doc.*"))
+    share = _shuffled("_id")["at"] / F.lit(2.0 ** 64) + 0.5
+    copies = taken.where("_n > 0").select("_doc", "_pace", share.alias("_share"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_pass"))
+    time = (F.col("_pass") + F.col("_share")) * F.coalesce("_pace", F.lit(1.0))
+    return copies.select("_doc", time.alias("_time")).repartitionByRange("_time").sortWithinPartitions("_time").select("_doc.*")
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
