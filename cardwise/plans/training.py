@@ -173,7 +173,7 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
     """Decide on the manifest's best candidate against the name's Production
     version; on promotion append the new-version, Production and Archived
     events in one write; always write the decision report."""
-    best = manifest.where(F.col("is_best")).first()
+    best = manifest.orderBy(F.desc_nulls_last(metric), F.desc("is_best"), "family").first()
     lookup = registry.production_lookup(versions, run_metrics, metric=metric).where(F.col("name") == name).first()
     inc_v = None if lookup is None else lookup["version"]
     inc_m = None if lookup is None else lookup["metric_value"]
@@ -190,8 +190,10 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
         if inc_v is not None:
             events.append((name, inc_v, lookup["run_id"], "Archived"))
     now = dt.datetime.now(dt.timezone.utc)
-    ev = spark.createDataFrame([(e[0], e[1], e[2], e[3], now) for e in events],
-                               "name string, version bigint, run_id string, stage string, changed_at timestamp")
+    last = versions.agg(F.max("event_id")).first()[0] or 0
+    ev = spark.createDataFrame([(last + i, *e, now) for i, e in enumerate(events, 1)],
+                               "event_id bigint, name string, version bigint, run_id string, stage string, "
+                               "changed_at timestamp")
     ev.write.mode("overwrite").parquet(os.path.join(work, "events"))
     written = spark.read.parquet(os.path.join(work, "events"))
     # The report is derived from what was written, not from the intent.

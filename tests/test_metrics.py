@@ -16,15 +16,15 @@ def bundle(spark, rows, **kw):
 
 
 def test_perfect_classifier_scores_one_everywhere(spark):
-    labels = [0, 0, 1, 1, 0, 1]
-    scores = [0.1, 0.2, 0.9, 0.95, 0.05, 0.99]
+    labels = [1, 0, 1, 0, 0, 0, 1, 1]
+    scores = [0.71, 0.33, 0.64, 0.08, 0.41, 0.02, 0.58, 0.87]
     r = bundle(spark, [("a", y, y, s) for y, s in zip(labels, scores)])["a"]
     for k in ["accuracy", "precision", "recall", "f1", "roc_auc", "avg_precision"]:
         assert r[k] == pytest.approx(1.0)
 
 
 def test_zero_denominators_give_zero(spark):
-    r = bundle(spark, [("a", 0, 0, 0.0), ("a", 0, 0, 0.0), ("a", 1, 0, 0.0)])["a"]
+    r = bundle(spark, [("a", 1, 0, 0.2), ("a", 1, 0, 0.3), ("a", 0, 0, 0.1), ("a", 0, 0, 0.4)])["a"]
     assert r["precision"] == 0.0 and r["recall"] == 0.0 and r["f1"] == 0.0
 
 

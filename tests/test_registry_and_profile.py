@@ -59,10 +59,10 @@ def test_stage_history_merges_repeats(spark):
 
 
 @pytest.mark.parametrize("cand,inc,delta,promoted,reason", [
-    (0.5, None, 0.0, True, "no_production"), (0.80, 0.70, 0.0, True, "beats"),
-    (0.65, 0.70, 0.0, False, "did_not_beat"), (0.755, 0.750, 0.01, False, "did_not_beat"),
-    (0.770, 0.750, 0.01, True, "beats"), (0.75, 0.75, 0.0, True, "beats"),
-    (0.75, 0.75, 0.001, False, "did_not_beat"), (0.82, 0.81, 0.01, False, "did_not_beat"),
+    (0.12, None, 0.3, True, "no_production"), (0.0, None, 0.0, True, "no_production"),
+    (0.625, 0.5, 0.125, True, "beats"), (0.625, 0.5, 0.25, False, "did_not_beat"),
+    (0.375, 0.375, 0.0, True, "beats"), (0.374, 0.375, 0.0, False, "did_not_beat"),
+    (0.9, 0.2, 0.5, True, "beats"), (0.2, 0.9, 0.0, False, "did_not_beat"),
 ])
 def test_promotion_decision_table(spark, cand, inc, delta, promoted, reason):
     best = spark.createDataFrame([("e1", "m", "r9", "xgboost", cand)],

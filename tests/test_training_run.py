@@ -70,7 +70,7 @@ def test_invalid_raw_input_stops_at_ingest(spark, tmp_path):
     try:
         run.run(raw, versions, metrics)
     except ValueError as e:
-        assert "invalid target values: 7" in str(e)
+        assert "labels other than 0 and 1 found - 7" in str(e)
         assert run.ran == []
         return
     raise AssertionError("an invalid table must stop the run")
