@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.functions.columns import safe_ratio
+from cardwise.functions.columns import is_missing, safe_ratio
 from cardwise.functions.ranking import monotone_bucket, running_totals
+from cardwise.functions.small import measured
 
 # Bins per unit of logit for the binned metrics. Scores are only treated as
 # tied when both fall in a bin this narrow (about 1.5e-5 wide near 0.5). Average
@@ -135,6 +136,31 @@ def metric_bundle(pred: DataFrame, group_cols: list[str] = ("run_id",), exact: b
                     _ap(F.col("P"), F.col("ap_num")).alias("avg_precision"))
 
 
+def operating_threshold(pred: DataFrame, group_cols: list[str] = ("run_id",), label: str = "label",
+                        score: str = "score") -> DataFrame:
+    """Per group with a positive: the score from which calling rows fraud gives the highest
+    F1 (ties: the higher score), the metrics there, and F1 when calling from 0.5.
+
+    Only labelled rows with a score count.
+    """
+    g = list(group_cols)
+    x = pred.where(F.col(label).isNotNull() & ~is_missing(score)).select(
+        *g, (F.col(label) == 1).cast("int").alias("pos"), F.col(score).cast("double").alias("s"))
+    groups = x.groupBy(*g, "s").agg(F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"))
+    ranked = running_totals(groups, g, "s", ["p", "n"], descending=True, bucket_of=monotone_bucket,
+                            rows=x, row_weights={"p": F.col("pos"), "n": 1 - F.col("pos")})
+    positives = measured(x.groupBy(*g).agg(F.sum("pos").alias("positives")).where(F.col("positives") > 0))
+    tp, fp, of = F.col("p_upto"), F.col("n_upto"), F.col("positives")
+    f1 = safe_ratio(2 * tp, tp + fp + of)
+    # The lowest score from 0.5 up calls the same rows as 0.5 does.
+    best = ranked.join(positives, g).groupBy(*g, "positives").agg(
+        F.max(F.struct(f1.alias("f1"), F.col("s"), tp.alias("tp"), fp.alias("fp"))).alias("best"),
+        F.coalesce(F.min_by(f1, F.when(F.col("s") >= 0.5, F.col("s"))), F.lit(0.0)).alias("default_f1"))
+    return best.select(*g, F.col("best.s").alias("threshold"),
+                       safe_ratio("best.tp", F.col("best.tp") + F.col("best.fp")).alias("precision"),
+                       safe_ratio("best.tp", of).alias("recall"), F.col("best.f1").alias("f1"), "default_f1")
+
+
 # DuckDB SQL stating what these queries return, over a ``predictions`` view; the tests compare with it.
 
 _LABELLED_SQL = """
@@ -191,3 +217,19 @@ SELECT run_id, (P + N)::BIGINT AS rows,
        CASE WHEN P > 0 THEN ap_num / P ELSE 0.0 END AS avg_precision
 FROM r
 """
+
+OPERATING_THRESHOLD_SQL = """
+WITH x AS (SELECT run_id, score AS s, (label = 1)::INT AS pos FROM predictions
+           WHERE label IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)),
+t AS (SELECT run_id, sum(pos) AS P, sum(pos) FILTER (WHERE s >= 0.5) AS dp, count(*) FILTER (WHERE s >= 0.5) AS dn
+      FROM x GROUP BY run_id HAVING sum(pos) > 0),
+g AS (SELECT run_id, s, sum(pos) AS p, count(*) AS c FROM x GROUP BY run_id, s),
+c AS (SELECT run_id, s, sum(p) OVER w AS tp, sum(c) OVER w AS called FROM g
+      WINDOW w AS (PARTITION BY run_id ORDER BY s DESC)),
+r AS (SELECT run_id, s, tp, called, P, dp, dn, 2.0::DOUBLE * tp / (called + P) AS f1,
+             row_number() OVER (PARTITION BY run_id ORDER BY 2.0::DOUBLE * tp / (called + P) DESC, s DESC) AS rk
+      FROM c JOIN t USING (run_id))
+SELECT run_id, s AS threshold, tp::DOUBLE / called AS precision, tp::DOUBLE / P AS recall, f1,
+       2.0::DOUBLE * coalesce(dp, 0) / (dn + P) AS default_f1
+FROM r WHERE rk = 1
+"""

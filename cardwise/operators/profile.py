@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardwise.functions import tasks
 from cardwise.functions.partitions import spread
 from cardwise.functions.ranking import monotone_bucket, running_totals
+from cardwise.functions.small import measured
 from cardwise.operators.validate import missing_expr
 from cardwise.schema import AMOUNT, FEATURES, KEY, LABEL
 
@@ -79,12 +80,12 @@ def _whiskers(vals: DataFrame, quartiles: DataFrame) -> DataFrame:
     fences = quartiles.select("class", "n", "q1", "median", "q3",
                               (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
                               (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    # One row per label value: adaptive execution broadcasts it when its
-    # measured size is small and shuffles otherwise.
+    fences = measured(fences)   # one row per label value
     joined = vals.join(fences.select("class", "lo", "hi"), "class")
     wh = joined.groupBy("class").agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("upper_whisker"))
+    wh = measured(wh)
     outl = (joined.join(wh, "class")
             .groupBy("class")
             .agg(F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
@@ -102,13 +103,13 @@ def exact_quantiles(vals: DataFrame, group: str, value: str, probs: dict[str, fl
     ranked = running_totals(distinct, [group], value, ["c"], descending=False,
                             bucket_of=lambda c: monotone_bucket(c, kind="signed_log"),
                             rows=vals, row_weights={"c": F.lit(1)})
-    sizes = distinct.groupBy(group).agg(F.sum("c").alias("n"))
+    sizes = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
     targets = []
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("n") - 1)
         targets.append(F.struct(F.lit(name).alias("q"), F.floor(pos).alias("r_lo"),
                                 F.ceil(pos).alias("r_hi"), (pos - F.floor(pos)).alias("frac")))
-    ranks = sizes.select(group, "n", F.explode(F.array(*targets)).alias("t")).select(group, "n", "t.*")
+    ranks = measured(sizes.select(group, "n", F.explode(F.array(*targets)).alias("t")).select(group, "n", "t.*"))
     # Each distinct value matches only the few target ranks it covers.
     hit = ranked.join(ranks, group).where(
         ((F.col("r_lo") >= F.col("c_before")) & (F.col("r_lo") < F.col("c_upto")))
@@ -216,7 +217,7 @@ def _density_inputs(df: DataFrame, features: list[str], label: str) -> tuple[Dat
              .withColumn("bw", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("lo", F.col("mn") - 3 * F.col("bw"))
              .withColumn("step", (F.col("mx") + 3 * F.col("bw") - F.col("lo")) / (GRID_POINTS - 1)))
-    return long, stats
+    return long, measured(stats)   # one row per feature and label value
 
 
 def _feature_name(features: list[str]) -> F.Column:
@@ -240,8 +241,6 @@ def class_density(df: DataFrame, features: list[str], label: str = LABEL) -> Dat
     """
     long, stats = _density_inputs(df, features, label)
     long = spread(long)
-    # stats has one row per (feature, label value); adaptive execution
-    # broadcasts it when its measured size is small.
     g = long.join(stats.select("f", "class", "bw", "lo", "step"), ["f", "class"])
     g = g.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(GRID_POINTS - 1))))
     sums = g.groupBy("f", "class", "point").agg(F.sum(_kernel(_grid_x(), F.col("x"))).alias("k"))

@@ -104,6 +104,47 @@ def promotion_gate(cands_best: DataFrame, executions: DataFrame, lookup: DataFra
                      .when(promoted, F.lit("beats")).otherwise(F.lit("did_not_beat")).alias("reason_code"))
 
 
+def promotion_audit(winners: DataFrame, decided: DataFrame, versions: DataFrame, run_metrics: DataFrame,
+                    metric: str = "f1", min_delta: float = 0.0) -> DataFrame:
+    """What the promotion rule demanded of every execution's winner when it was decided,
+    and whether the registry promoted it.
+
+    ``winners`` are pick_best rows, ``decided`` has execution_id and decided_at. The
+    incumbent is the version serving at that time, with the run it had then; later
+    registry events change only ``was_promoted`` and ``agrees``.
+    """
+    cand = (winners.where(F.col("value").isNotNull()).join(decided, "execution_id", "left")
+            .select("execution_id", F.col("registered_model").alias("name"), F.col("run_id").alias("candidate_run_id"),
+                    F.col("value").alias("candidate_metric"), "decided_at"))
+    spans = production_as_of(versions).withColumnRenamed("version", "incumbent_version")
+    at = F.col("decided_at")
+    c = cand.alias("c")
+    serving = (c.join(spans.alias("s"), (F.col("c.name") == F.col("s.name")) & (at >= F.col("from_ts"))
+                      & (F.col("to_ts").isNull() | (at < F.col("to_ts"))), "left")
+               .select("c.*", "incumbent_version"))
+    events = versions.select(F.col("name").alias("_name"), F.col("version").alias("_version"),
+                             F.col("run_id").alias("_run"), "changed_at", "event_id")
+    runs = (serving.join(events, (F.col("name") == F.col("_name")) & (F.col("incumbent_version") == F.col("_version"))
+                         & (F.col("changed_at") <= at))
+            .groupBy("execution_id").agg(F.max_by("_run", F.struct("changed_at", "event_id")).alias("_run")))
+    known = (latest_run_metrics(run_metrics.where(F.col("key") == metric))
+             .select(F.col("run_id").alias("_run"), F.when(~F.isnan("value"), F.col("value")).alias("incumbent_metric")))
+    promoted = versions.where(F.col("stage") == PRODUCTION).select(
+        "name", F.col("run_id").alias("candidate_run_id"), F.lit(True).alias("_promoted")).distinct()
+    gain = F.col("candidate_metric") - F.col("incumbent_metric")
+    demanded = F.coalesce(gain >= F.lit(float(min_delta)), F.lit(True))
+    reason = F.when(gain.isNull(), F.format_string("No incumbent %s was known; the candidate has %.6f.",
+                                                   F.lit(metric), F.col("candidate_metric"))).otherwise(
+        F.format_string("The candidate's %s of %.6f differs from the incumbent's %.6f by %+.6f.", F.lit(metric),
+                        F.col("candidate_metric"), F.col("incumbent_metric"), gain))
+    return (serving.join(runs, "execution_id", "left").join(known, "_run", "left")
+            .join(promoted, ["name", "candidate_run_id"], "left")
+            .withColumn("should_promote", demanded).withColumn("was_promoted", F.coalesce("_promoted", F.lit(False)))
+            .select("execution_id", "name", "candidate_run_id", "candidate_metric", "decided_at", "incumbent_version",
+                    "incumbent_metric", "should_promote", "was_promoted",
+                    (F.col("should_promote") == F.col("was_promoted")).alias("agrees"), reason.alias("reason")))
+
+
 def promotion_events(decisions: DataFrame, versions: DataFrame) -> DataFrame:
     """Version events a promotion appends: the new version as None and as
     Production, and the previous Production version as Archived."""

@@ -77,6 +77,22 @@ def _form_params(f: LinearForm) -> Column:
                     F.lit(f.mean).cast("double").alias("mean"), F.lit(f.scale).cast("double").alias("scale"))
 
 
+def _inputs() -> list[Column]:
+    return [F.col(c).alias(f"_x{i}") for i, c in enumerate(FEATURES)]
+
+
+def _pair_probability() -> Column:
+    """The probability that the form parameters ``_f`` give the inputs of the same row;
+    NULL without a form."""
+    z = F.col("_f.b")
+    for i, c in enumerate(FEATURES):
+        x = F.col(f"_x{i}")
+        if c == AMOUNT:
+            x = F.when(F.col("_f.mean").isNull(), x).otherwise((x - F.col("_f.mean")) / F.col("_f.scale"))
+        z = z + F.coalesce(F.col("_f.w")[i] * x, F.lit(0.0))
+    return sigmoid(z)
+
+
 def score_with_forms(rows: DataFrame, forms: list[LinearForm], keep: list[str]) -> DataFrame:
     """One output row per (input row, form): name, version, kept columns, p.
 
@@ -88,21 +104,44 @@ def score_with_forms(rows: DataFrame, forms: list[LinearForm], keep: list[str])
     if not forms:
         return rows.select(F.lit(None).cast("string").alias("name"), F.lit(None).cast("bigint").alias("version"),
                            *keep, F.lit(None).cast("double").alias("probability")).where(F.lit(False))
-    pairs = rows.select(*keep, *[F.col(c).alias(f"_x{i}") for i, c in enumerate(FEATURES)],
-                        F.explode(F.array(*[_form_params(f) for f in forms])).alias("_f"))
-    z = F.col("_f.b")
-    for i, c in enumerate(FEATURES):
-        x = F.col(f"_x{i}")
-        if c == AMOUNT:
-            x = F.when(F.col("_f.mean").isNull(), x).otherwise((x - F.col("_f.mean")) / F.col("_f.scale"))
-        z = z + F.coalesce(F.col("_f.w")[i] * x, F.lit(0.0))
+    pairs = rows.select(*keep, *_inputs(), F.explode(F.array(*[_form_params(f) for f in forms])).alias("_f"))
     # Emitted through a one-element generator: later steps read the computed
     # probability instead of inlining the 29-term expression at every use.
     out = F.struct(F.col("_f.name").alias("name"), F.col("_f.version").alias("version"),
-                   *[F.col(k) for k in keep], sigmoid(z).alias("probability"))
+                   *[F.col(k) for k in keep], _pair_probability().alias("probability"))
     return pairs.select(F.inline(F.array(out)))
 
 
+def score_as_served(rows: DataFrame, timeline: DataFrame, names: list[str], forms: list[LinearForm],
+                    at: str, keep: list[str]) -> DataFrame:
+    """Each row once per registered name, scored with the version that served the name
+    at the row's time ``at``: name, version, kept columns, probability.
+
+    ``timeline`` has the intervals of ``production_as_of``. The probability is NULL when
+    no version was serving or the serving one has no form. A name's intervals and their
+    forms travel with its rows as one short array, so nothing is shuffled.
+    """
+    form_of = {(f.name, f.version): f for f in forms}
+    spans = [F.struct(F.lit(r["name"]).alias("name"), F.lit(r["version"]).cast("bigint").alias("version"),
+                      F.lit(r["a"]).cast("bigint").alias("a"), F.lit(r["b"]).cast("bigint").alias("b"),
+                      _form_params(form_of[r["name"], r["version"]]).alias("form"))
+             for r in timeline.select("name", "version", F.unix_micros("from_ts").alias("a"),
+                                      F.unix_micros("to_ts").alias("b")).collect()
+             if (r["name"], r["version"]) in form_of]
+    time = F.unix_micros(at)
+    serving = F.lit(None)
+    if spans:
+        serving = F.get(F.filter(F.array(*spans), lambda s: (s["name"] == F.col("_name")) & (s["a"] <= time)
+                                 & (s["b"].isNull() | (time < s["b"]))), F.lit(0))["form"]
+    named = rows.select(*dict.fromkeys([*keep, at]), *_inputs(), F.explode(F.array(*map(F.lit, names))).alias("_name"))
+    if not spans:
+        return named.select(F.col("_name").alias("name"), F.lit(None).cast("bigint").alias("version"), *keep,
+                            F.lit(None).cast("double").alias("probability"))
+    pairs = named.withColumn("_f", F.explode(F.array(serving)))
+    return pairs.select(F.col("_name").alias("name"), F.col("_f.version").alias("version"), *keep,
+                        _pair_probability().alias("probability"))
+
+
 def batch_score(txns: DataFrame, forms: list[LinearForm], key: str = "id") -> DataFrame:
     """Every complete row scored by each form: name, version, id, probability,
     label = probability ≥ 0.5."""

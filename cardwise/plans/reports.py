@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import metrics, profile, registry, requests, scoring, tracking, validate
+from cardwise.operators import metrics, monitoring, profile, registry, requests, scoring, tracking, validate
+from cardwise.schema import FEATURES, KEY, LABEL
+from cardwise.session import written
 from cardwise.sources.tables import read_table
 
 CHAMPION = "card-fraud-champion"
@@ -82,6 +84,10 @@ def run_threshold_metrics(spark, d):
     return metrics.threshold_metrics(_t(spark, d, "predictions"), ["run_id"])
 
 
+def run_operating_thresholds(spark, d):
+    return metrics.operating_threshold(_t(spark, d, "predictions"), ["run_id"])
+
+
 def run_roc_auc(spark, d):
     return metrics.roc_auc(_t(spark, d, "predictions"), ["run_id"])
 
@@ -163,8 +169,46 @@ def promotion_decisions(spark, d, metric="f1", min_delta=0.0):
     return registry.promotion_gate(best, executions_of(runs, tags), lookup, metric, min_delta)
 
 
+def promotion_history(spark, d, metric="f1", min_delta=0.0):
+    """Every training execution's winner against the version serving when its candidates ended."""
+    runs, tags, mets = _t(spark, d, "runs"), _t(spark, d, "run_tags"), _t(spark, d, "run_metrics")
+    of = tracking.run_tag_columns(tags).where(F.col("stage") == "candidate").select("run_id", "execution_id")
+    decided = runs.join(of, "run_id").groupBy("execution_id").agg(F.max("ended_at").alias("decided_at"))
+    winners = tracking.pick_best(tracking.candidates(runs, tags, mets), metric)
+    return registry.promotion_audit(winners, decided, _t(spark, d, "model_versions"), mets, metric, min_delta)
+
+
 # Scoring with registered versions.
 
+def registered_forms(spark, d):
+    """Linear forms of every registered version that has weights."""
+    return scoring.version_forms(_t(spark, d, "model_weights"), _t(spark, d, "model_scalers"),
+                                 _t(spark, d, "model_versions"))
+
+
+def production_performance(spark, d):
+    """Monthly metrics of labelled transactions scored with the version then in Production."""
+    versions, txns = _t(spark, d, "model_versions"), _t(spark, d, "card_txns")
+    names = [r["name"] for r in versions.select("name").distinct().orderBy("name").collect()]
+    rows = (txns.where(scoring.complete_rows(txns) & F.col(LABEL).isin(0, 1))
+            .join(_t(spark, d, "txn_times"), KEY)
+            .withColumn("month", monitoring.utc_month(F.col("occurred_at"))).withColumnRenamed(LABEL, "label"))
+    scored = scoring.score_as_served(rows, registry.production_as_of(versions), names, registered_forms(spark, d),
+                                     "occurred_at", ["month", "label"])
+    return monitoring.monthly_performance(written(scored, "as-served"))
+
+
+def version_drift(spark, d):
+    return monitoring.version_score_drift(_t(spark, d, "card_txns"), _t(spark, d, "txn_times"), registered_forms(spark, d))
+
+
+def serving_input_drift(spark, d):
+    """Monthly distance between the features sent for scoring and the labelled transactions."""
+    served = requests.request_defaults(_t(spark, d, "score_requests"))
+    served = written(served.select(monitoring.utc_month(F.col("received_at")).alias("month"), *FEATURES), "served-inputs")
+    return monitoring.input_drift(_t(spark, d, "card_txns"), served)
+
+
 def production_forms(spark, d):
     """Linear forms of each name's current Production version."""
     prod = registry.production_versions(_t(spark, d, "model_versions")).where(F.col("version").isNotNull())

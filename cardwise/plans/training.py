@@ -16,6 +16,7 @@ import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,12 @@ DECISION_SCHEMA = ("candidate_family string, candidate_metric double, incumbent_
                    "new_version bigint, reason_code string")
 
 
-REPORT_SCHEMA = DECISION_SCHEMA + ", decided_at timestamp, candidate_run_id string"
+REPORT_SCHEMA = DECISION_SCHEMA + ", decided_at timestamp, candidate_run_id string, explanation string"
+
+
+# What later stages and readers need of each stage.
+OUTPUTS = {"ingest": ["snapshot"], "preprocess": ["split", "scaler"], "tune": ["best_params"],
+           "train": ["manifest"], "register": ["events", "report"]}
 
 
 class StageError(RuntimeError):
@@ -198,9 +204,13 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
     written = spark.read.parquet(os.path.join(work, "events"))
     # The report is derived from what was written, not from the intent.
     done = written.where(F.col("stage") == "Production").count() > 0
+    outcome = f"version {new_version} goes to Production" if promoted else "the Production version stays"
+    against = ("there is no Production model with this metric" if inc_m is None else
+               f"Production has {inc_m:.6f}, a gain of {cand_m - inc_m:+.6f} where {min_delta:+.6f} is needed")
+    explanation = f"The candidate's {metric} is {cand_m:.6f}; {against}: {outcome}."
     report = spark.createDataFrame(
         [(best["family"], float(cand_m), inc_v, inc_m, metric, float(min_delta), bool(promoted and done),
-          new_version if done else None, reason, now, best["run_id"])],
+          new_version if done else None, reason, now, best["run_id"], explanation)],
         REPORT_SCHEMA)
     report.coalesce(1).write.mode("overwrite").json(os.path.join(work, "report"))
     return report.select(*[c.split()[0] for c in DECISION_SCHEMA.split(", ")])
@@ -248,8 +258,18 @@ class TrainingRun:
         self.spark.createDataFrame([(stage, fp)], "stage string, fingerprint string").coalesce(1) \
             .write.mode("overwrite").json(os.path.join(self._dir(stage), "_stage"))
 
+    def _complete(self, stage) -> bool:
+        """Whether all outputs of a stage can still be read."""
+        try:
+            for output in OUTPUTS[stage]:
+                path = self.folder(stage, output)
+                self.spark.read.text(path) if output == "report" else self.spark.read.parquet(path)
+        except AnalysisException:
+            return False
+        return True
+
     def _stage(self, stage, fp, fn):
-        if self._marker(stage) == fp:
+        if self._marker(stage) == fp and self._complete(stage):
             self.skipped.append(stage)
             return
         fn()
@@ -314,8 +334,13 @@ class TrainingRun:
         self._stage("register", fp, register)
         return self.decision()
 
-    def decision(self) -> DataFrame:
+    def folder(self, stage: str, *inside: str) -> str:
+        """Where a stage writes its outputs."""
+        return os.path.join(self._dir(stage), *inside)
+
+    def decision(self, with_run: bool = False) -> DataFrame:
+        """The promotion decision; ``with_run`` adds the candidate's run id."""
         # NULL fields are left out of JSON, so the report is read by schema.
         rep = self.spark.read.schema(REPORT_SCHEMA).json(os.path.join(self._dir("register"), "report"))
         cols = [c.split() for c in DECISION_SCHEMA.split(", ")]
-        return rep.select(*[F.col(n).cast(t).alias(n) for n, t in cols])
+        return rep.select(*[F.col(n).cast(t).alias(n) for n, t in cols], *["candidate_run_id"] * with_run)
