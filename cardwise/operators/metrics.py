@@ -6,8 +6,8 @@ version, a trial), so a whole run history is evaluated in one pass.
 Exact ranking metrics group rows by distinct score first (partial aggregation
 on every task), then take running sums with the bucketed scheme of
 ``cardwise.functions.ranking``: no global sort and no single-task window even
-when one run holds a third of the rows. The binned variants skip the per-score
-window entirely and bound the error instead.
+when one run holds a third of the rows. The binned variants rank ranges of
+scores instead, narrow enough to bound the error for any scores.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from cardwise.functions.columns import is_missing, safe_ratio
 from cardwise.functions.ranking import monotone_bucket, running_totals
 from cardwise.functions.small import measured
 
-# Bins per unit of logit for the binned metrics. Scores are only treated as
-# tied when both fall in a bin this narrow (about 1.5e-5 wide near 0.5). Average
-# precision moves even when two positives share a bin, so the bins are fine;
-# a run still has at most about 16,384 × 40 occupied bins.
-BINNED_RESOLUTION = 16384
+# The binned metrics start from this many score ranges per unit of logit, and split a
+# range further while it holds more than one in RANGES of its group's positives.
+BINNED_RESOLUTION = 8192
+RANGES = 8192
+SPLIT = 256
 
 
 def prepare(pred: DataFrame, group_cols: list[str], label: str = "label",
@@ -49,6 +49,44 @@ def _score_groups(prepared: DataFrame, group_cols: list[str]) -> DataFrame:
         F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
 
 
+def _score_ranges(x: DataFrame, g: list[str]) -> DataFrame:
+    """``_score_groups`` for ranges of scores, each under its highest score.
+
+    A range with different scores holds at most a share e = 1/``RANGES`` of its group's
+    positives. Taking its rows as tied then moves the area under the curve by e/2 at most,
+    and average precision by about 2e·ln(1/e) = 0.002. Ranges above that share are split
+    evenly between their lowest and highest score, by magnitude where these are far apart.
+    Both leave the range each time, so this ends for any scores, mostly within three rounds.
+    """
+    def scale(score: str) -> Column:
+        sizes = F.abs("low"), F.abs("high")
+        by_size = F.signum(score) * F.log2(F.greatest(F.abs(score), F.lit(5e-324)))
+        return F.when(F.greatest(*sizes) > 2 * F.least(*sizes), by_size).otherwise(F.col(score))
+
+    positives = measured(x.groupBy(*g).agg(F.sum("pos").alias("positives")))
+    rows = x.withColumn("range", F.array(monotone_bucket(F.col("s"), BINNED_RESOLUTION)))
+    while True:
+        ranges = rows.groupBy(*g, "range").agg(
+            F.max("s").alias("s"), F.min("s").alias("low"),
+            F.sum("pos").alias("p"),
+            F.sum(1 - F.col("pos")).alias("n"),
+            F.sum(F.col("pos") * F.col("called")).alias("tp"),
+            F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
+        wide = measured(ranges.join(positives, g).where((F.col("low") < F.col("s")) & (F.col("p") * RANGES > F.col("positives")))
+                        .select(*g, "range", "low", F.col("s").alias("high"),
+                                # Few rows are told apart at once.
+                                F.when(F.col("p") + F.col("n") <= SPLIT, float(1 << 40)).otherwise(float(SPLIT)).alias("parts")))
+        if wide.isEmpty():
+            return ranges.drop("range", "low")
+        at = F.try_divide(scale("s") - scale("low"), scale("high") - scale("low"))
+        part = (F.when(F.col("s") <= F.col("low"), -1.0).when(F.col("s") >= F.col("high"), F.col("parts"))
+                .otherwise(F.floor(F.coalesce(F.nanvl(at, F.lit(0.0)), F.lit(0.0)) * (F.col("parts") - 1))))
+        rows = (rows.join(wide, [*g, "range"], "left")
+                .withColumn("range", F.when(F.col("parts").isNull(), F.col("range"))
+                            .otherwise(F.concat("range", F.array(part.cast("bigint")))))
+                .drop("low", "high", "parts"))
+
+
 def _threshold_columns(rows: Column, tp: Column, fp: Column, fn: Column, tn: Column) -> list[Column]:
     return [safe_ratio(tp + tn, rows).alias("accuracy"),
             safe_ratio(tp, tp + fp).alias("precision"),
@@ -74,19 +112,12 @@ def threshold_metrics(pred: DataFrame, group_cols: list[str] = ("run_id",), **co
 def _ranking_sums(x: DataFrame, g: list[str], exact: bool) -> DataFrame:
     """Per group: P, N, the AUC numerator Σ n_i(TP_i − p_i/2) and the AP
     numerator Σ p_i·TP_i/(TP_i+FP_i), plus summed confusion counts."""
-    groups = _score_groups(x, g)
-    row_weights = {"p": F.col("pos"), "n": 1 - F.col("pos")}
     if exact:
-        ranked = running_totals(groups, g, "s", ["p", "n"], descending=True,
-                                bucket_of=monotone_bucket, rows=x, row_weights=row_weights)
+        ranked = running_totals(_score_groups(x, g), g, "s", ["p", "n"], descending=True, bucket_of=monotone_bucket,
+                                rows=x, row_weights={"p": F.col("pos"), "n": 1 - F.col("pos")})
     else:
-        # Bins are treated as tied groups; no per-score window at all.
-        binned = x.groupBy(*g, monotone_bucket(F.col("s"), BINNED_RESOLUTION).alias("s")).agg(
-            F.sum("pos").alias("p"), F.sum(1 - F.col("pos")).alias("n"),
-            F.sum(F.col("pos") * F.col("called")).alias("tp"),
-            F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
-        ranked = running_totals(binned, g, "s", ["p", "n"], descending=True,
-                                bucket_of=lambda c: F.floor(c / BINNED_RESOLUTION))
+        ranked = running_totals(_score_ranges(x, g), g, "s", ["p", "n"], descending=True,
+                                bucket_of=monotone_bucket)
     tp_i, fp_i = F.col("p_upto"), F.col("n_upto")
     return ranked.groupBy(*g).agg(
         F.sum("p").cast("bigint").alias("P"),

@@ -100,6 +100,31 @@ def test_exact_and_binned_match_brute_force(spark):
         assert abs(binned_ap[run] - want_ap) <= 0.005
 
 
+def test_binned_bounds_hold_for_any_scores(spark):
+    rng = np.random.default_rng(11)
+    n = 4000
+    y = (rng.random(n) < 0.1).astype(int)
+    raw = rng.normal(y * 1.2, 1.0)
+    runs = {
+        "packed": 0.5 + 1e-9 * raw,
+        "log_odds": 5 * raw,
+        "magnitudes": 10.0 ** (60 * raw),
+        "two_packs": np.where(raw > 0.6, 0.9, 0.1) + 1e-12 * raw,
+        "infinite": np.where(raw > 2, np.inf, np.where(raw < -2, -np.inf, raw)),
+        "not_a_number": np.where(np.abs(raw) < 0.05, np.nan, 1 + raw / 1e6),
+    }
+    rows = [(run, int(label), 0, float(score)) for run, s in runs.items() for label, score in zip(y, s)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = {r["run_id"]: r for r in metrics.metric_bundle(df).collect()}
+    binned = {r["run_id"]: r for r in metrics.metric_bundle(df, exact=False).collect()}
+    assert exact.keys() == binned.keys() == runs.keys()
+    for run in runs:
+        assert exact[run]["rows"] == binned[run]["rows"] == n
+        assert abs(exact[run]["roc_auc"] - binned[run]["roc_auc"]) <= 0.002, run
+        assert abs(exact[run]["avg_precision"] - binned[run]["avg_precision"]) <= 0.005, run
+    assert exact["packed"]["roc_auc"] == pytest.approx(_pairwise_auc(y, runs["packed"]), abs=1e-9)
+
+
 def test_threshold_metrics_counts(spark):
     df = spark.createDataFrame([("a", 1, 1, None), ("a", 0, 1, None), ("a", 2, 0, None), ("a", 1, 0, None)], SCHEMA)
     r = metrics.threshold_metrics(df, ["run_id"]).first()
