@@ -12,12 +12,15 @@ scores instead, narrow enough to bound the error for any scores.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import is_missing, safe_ratio
 from cardwise.functions.ranking import monotone_bucket, running_totals
 from cardwise.functions.small import measured
+from cardwise.session import written
 
 # The binned metrics start from this many score ranges per unit of logit, and split a
 # range further while it holds more than one in RANGES of its group's positives.
@@ -57,33 +60,36 @@ def _score_ranges(x: DataFrame, g: list[str]) -> DataFrame:
     and average precision by about 2e·ln(1/e) = 0.002. Ranges above that share are split
     evenly between their lowest and highest score, by magnitude where these are far apart.
     Both leave the range each time, so this ends for any scores, mostly within three rounds.
+    After the first, only rows of ranges to be split are grouped again.
     """
     def scale(score: str) -> Column:
         sizes = F.abs("low"), F.abs("high")
         by_size = F.signum(score) * F.log2(F.greatest(F.abs(score), F.lit(5e-324)))
         return F.when(F.greatest(*sizes) > 2 * F.least(*sizes), by_size).otherwise(F.col(score))
 
-    positives = measured(x.groupBy(*g).agg(F.sum("pos").alias("positives")))
     rows = x.withColumn("range", F.array(monotone_bucket(F.col("s"), BINNED_RESOLUTION)))
+    positives, done = None, []
     while True:
-        ranges = rows.groupBy(*g, "range").agg(
+        ranges = written(rows.groupBy(*g, "range").agg(
             F.max("s").alias("s"), F.min("s").alias("low"),
             F.sum("pos").alias("p"),
             F.sum(1 - F.col("pos")).alias("n"),
             F.sum(F.col("pos") * F.col("called")).alias("tp"),
-            F.sum((1 - F.col("pos")) * F.col("called")).alias("fp"))
+            F.sum((1 - F.col("pos")) * F.col("called")).alias("fp")), "score-ranges")
+        if positives is None:
+            positives = measured(ranges.groupBy(*g).agg(F.sum("p").alias("positives")))
         wide = measured(ranges.join(positives, g).where((F.col("low") < F.col("s")) & (F.col("p") * RANGES > F.col("positives")))
                         .select(*g, "range", "low", F.col("s").alias("high"),
                                 # Few rows are told apart at once.
                                 F.when(F.col("p") + F.col("n") <= SPLIT, float(1 << 40)).otherwise(float(SPLIT)).alias("parts")))
         if wide.isEmpty():
-            return ranges.drop("range", "low")
+            return reduce(DataFrame.unionAll, done, ranges).drop("range", "low")
+        done.append(ranges.join(wide, [*g, "range"], "left_anti").select(ranges.columns))
         at = F.try_divide(scale("s") - scale("low"), scale("high") - scale("low"))
         part = (F.when(F.col("s") <= F.col("low"), -1.0).when(F.col("s") >= F.col("high"), F.col("parts"))
                 .otherwise(F.floor(F.coalesce(F.nanvl(at, F.lit(0.0)), F.lit(0.0)) * (F.col("parts") - 1))))
-        rows = (rows.join(wide, [*g, "range"], "left")
-                .withColumn("range", F.when(F.col("parts").isNull(), F.col("range"))
-                            .otherwise(F.concat("range", F.array(part.cast("bigint")))))
+        rows = (rows.join(wide, [*g, "range"])
+                .withColumn("range", F.concat("range", F.array(part.cast("bigint"))))
                 .drop("low", "high", "parts"))
 
 
