@@ -1,8 +1,9 @@
 """Packing documents into training sequences by best-fit decreasing.
 
-Documents are encoded where they lie; only piece lengths are shuffled. Pieces are dealt
-evenly into groups of about ``group_pieces``, each packed longest first: a segment tree
-over the room left in open sequences finds the fullest one that still takes a piece. A
+Documents are encoded where they lie and their pieces written once, with their ids. Only
+keys and lengths are packed; the places found are joined back to the pieces. Pieces are
+dealt evenly into groups of about ``group_pieces``, each packed longest first: a segment
+tree over the room left in open sequences finds the fullest one that still takes a piece. A
 group leaves a few half-full sequences at most, against the thousands it fills.
 """
 
@@ -16,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.tables import parts, staged, text_bytes, with_fields
+from cardwise.llm.tables import parts, staged, text_bytes
 from cardwise.llm.tokens import TOKENIZER, word_ids
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
+# Texts and pieces handled at once, small because the ids of both are held in memory.
+PART_BYTES = 4 << 20
+BATCH_PIECES = 250
 END = 0
 
 
@@ -58,31 +62,31 @@ class OpenBins:
         return room, self.bins[room].pop()
 
 
-def pieces(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, tokenizer: str = TOKENIZER,
-           with_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, tokenizer: str = TOKENIZER) -> DataFrame:
     """Documents as pieces of at most ``sequence_tokens`` ids, an end id after each text:
-    ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
+    ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids``.
     A null text is empty and gives one piece with the end id alone."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer)
-        for batch in parts(batches):
+        for batch in parts(batches, PART_BYTES):
             rows, found = [], []
             for row, text in enumerate(text_bytes(batch.column("text"))):
                 ids = np.append(encoder.encode(text), np.uint32(END)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), sequence_tokens)):
                     own = ids[start:start + sequence_tokens]
                     rows.append((row, piece, start, len(own), zlib.crc32(own.tobytes())))
-                    if with_ids:
-                        found.append(own)
+                found.append(ids)
             row, piece, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
-            columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers)]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                columns, names = [*columns, pa.array(found, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            ends = np.append(0, np.cumsum(numbers[1])).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int32)))
+            cut_batch = pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers), ids],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            for at in range(0, len(rows), BATCH_PIECES):
+                yield cut_batch.slice(at, BATCH_PIECES)
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    return docs.select("doc_id", "text").mapInArrow(cut, schema + ", ids array<int>" * with_ids)
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>")
 
 
 def _packed(sequence_tokens: int):
@@ -100,22 +104,22 @@ def _packed(sequence_tokens: int):
                     open_bins.add(room - length, bin_no)
                 places.append((of << 32 | bin_no, sequence_tokens - room))
             sequence, offset = np.array(places, np.int64).reshape(-1, 2).T
-            kept = batch.drop_columns(["group"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sequence), pa.array(offset)],
-                                             [*kept.schema.names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sequence), pa.array(offset)],
+                                             ["row", "sequence_id", "offset"])
     return pack
 
 
 def pack(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, tokenizer: str = TOKENIZER,
          group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Every piece of every document with its ``sequence_id`` and ``offset`` there.
+    """Every piece of every document, its token ids included, with its ``sequence_id`` and
+    ``offset`` there.
 
     Texts longer than a sequence are cut into full pieces and a rest; repeated rows are
     packed as often as they occur; an empty table gives no sequences.
     """
     cut = staged(pieces(docs, sequence_tokens, tokenizer).withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-cut.count() // group_pieces))
-    dealt = (cut.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).drop("row")
-             .repartition("group").sortWithinPartitions("group", F.desc("length"), "doc_id", "piece"))
-    schema = with_fields(dealt.drop("group"), "sequence_id bigint, offset bigint")
-    return dealt.mapInArrow(_packed(sequence_tokens), schema)
+    dealt = (cut.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
+             .repartition("group").sortWithinPartitions("group", F.desc("length"), "row"))
+    places = dealt.mapInArrow(_packed(sequence_tokens), "row bigint, sequence_id bigint, offset bigint")
+    return cut.join(places, "row").drop("row")

@@ -39,7 +39,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return packing.pack(read_table(spark, tables_dir, "documents"))
+    """Where every piece went, with a checksum in place of its token ids."""
+    return packing.pack(read_table(spark, tables_dir, "documents")).drop("ids")
 
 
 def context_limit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

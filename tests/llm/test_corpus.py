@@ -78,6 +78,18 @@ def test_packing_fills_sequences_without_gaps(spark, odd):
     assert max(bins.values()) <= 64 and len(bins) <= 1.02 * sum(need.values()) / 64 + 1
 
 
+def test_packed_sequences_hold_the_tokens(spark, odd):
+    rows = packing.pack(_docs(spark, odd), sequence_tokens=64, group_pieces=300).collect()
+    plain = WordIds(PATH).tokenizer
+    want = Counter((i, *plain.encode(text or "", add_special_tokens=False).ids, packing.END) for i, text, _ in odd if i != 5)
+    whole = {}
+    for r in sorted((r for r in rows if r["doc_id"] != 5), key=lambda r: r["start"]):   # 5 occurs twice
+        assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
+        whole.setdefault(r["doc_id"], [r["doc_id"]]).extend(r["ids"])
+    assert Counter(map(tuple, whole.values())) == want
+    assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
+
+
 def test_tightest_bin():
     open_bins = packing.OpenBins(10)
     for room in (7, 3, 5):
