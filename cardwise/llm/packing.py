@@ -2,9 +2,10 @@
 
 Documents are encoded where they lie and their pieces written once, with their ids. Only
 keys and lengths are packed; the places found are joined back to the pieces. Pieces are
-dealt evenly into groups of about ``group_pieces``, each packed longest first: a segment
-tree over the room left in open sequences finds the fullest one that still takes a piece. A
-group leaves a few half-full sequences at most, against the thousands it fills.
+dealt evenly into groups, each packed longest first: a segment tree over the room left in
+open sequences finds the fullest one that still takes a piece. A group leaves one sequence
+at most that is not even half full. It is sized to fill ``group_sequences`` or more, so
+that this is one in a thousand for short texts too.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from cardwise.llm.tokens import TOKENIZER, word_ids
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
+GROUP_SEQUENCES = 1_000
 # Texts and pieces handled at once, small because the ids of both are held in memory.
 PART_BYTES = 4 << 20
 BATCH_PIECES = 250
@@ -110,15 +112,17 @@ def _packed(sequence_tokens: int):
 
 
 def pack(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, tokenizer: str = TOKENIZER,
-         group_pieces: int = GROUP_PIECES) -> DataFrame:
+         group_pieces: int = GROUP_PIECES, group_sequences: int = GROUP_SEQUENCES) -> DataFrame:
     """Every piece of every document, its token ids included, with its ``sequence_id`` and
     ``offset`` there.
 
     Texts longer than a sequence are cut into full pieces and a rest; repeated rows are
-    packed as often as they occur; an empty table gives no sequences.
+    packed as often as they occur; an empty table gives no sequences. A group has about
+    ``group_pieces``, or more where those would not fill ``group_sequences``.
     """
     cut = staged(pieces(docs, sequence_tokens, tokenizer).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    groups = max(1, -(-cut.count() // group_pieces))
+    n, tokens = cut.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = max(1, min(-(-n // group_pieces), tokens // (group_sequences * sequence_tokens)))
     dealt = (cut.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
              .repartition("group").sortWithinPartitions("group", F.desc("length"), "row"))
     places = dealt.mapInArrow(_packed(sequence_tokens), "row bigint, sequence_id bigint, offset bigint")

@@ -79,7 +79,7 @@ def test_packing_fills_sequences_without_gaps(spark, odd):
 
 
 def test_packed_sequences_hold_the_tokens(spark, odd):
-    rows = packing.pack(_docs(spark, odd), sequence_tokens=64, group_pieces=300).collect()
+    rows = packing.pack(_docs(spark, odd), sequence_tokens=64, group_pieces=300, group_sequences=100).collect()
     plain = WordIds(PATH).tokenizer
     want = Counter((i, *plain.encode(text or "", add_special_tokens=False).ids, packing.END) for i, text, _ in odd if i != 5)
     whole = {}
@@ -90,6 +90,11 @@ def test_packed_sequences_hold_the_tokens(spark, odd):
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
 
 
+def test_short_texts_leave_no_half_empty_sequences(spark):
+    rows = packing.pack(_docs(spark, [(i, "", "a") for i in range(3000)]), sequence_tokens=64, group_pieces=100).collect()
+    assert len(rows) == 3000 and len({r["sequence_id"] for r in rows}) == -(-3000 // 64)
+
+
 def test_tightest_bin():
     open_bins = packing.OpenBins(10)
     for room in (7, 3, 5):
