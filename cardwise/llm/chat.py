@@ -1,7 +1,8 @@
 """Chat formatting of records in any known layout.
 
 A record's nested field paths are hashed; the fingerprint selects a declarative mapping
-to canonical turns. Turns are marked with control strings; the same strings inside a text
+to canonical turns. The paths are taken from a copy without the texts, so that their length
+does not matter. Turns are marked with control strings; the same strings inside a text
 get a backslash, which reading back takes away.
 """
 
@@ -17,30 +18,49 @@ _TURNS = "array<struct<role:string,text:string>>"
 # Field paths of a layout: the list of messages with its role and text fields, or the
 # fields that make up each turn of a single exchange.
 LAYOUTS = {
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": ("$.messages", "role", "content"),
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": ("$.conversations", "from", "value"),
-    "OBJECT<completion, prompt>": (("user", "$.prompt"), ("assistant", "$.completion")),
-    "OBJECT<prompt, response>": (("user", "$.prompt"), ("assistant", "$.response")),
-    "OBJECT<instruction, output>": (("user", "$.instruction"), ("assistant", "$.output")),
-    "OBJECT<input, instruction, output>": (("user", "$.instruction", "$.input"), ("assistant", "$.output")),
+    "OBJECT<messages: ARRAY<OBJECT<content, role>>>": ("messages", "role", "content"),
+    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>": ("conversations", "from", "value"),
+    "OBJECT<completion, prompt>": (("user", "prompt"), ("assistant", "completion")),
+    "OBJECT<prompt, response>": (("user", "prompt"), ("assistant", "response")),
+    "OBJECT<instruction, output>": (("user", "instruction"), ("assistant", "output")),
+    "OBJECT<input, instruction, output>": (("user", "instruction", "input"), ("assistant", "output")),
 }
+# Inside of a JSON string; it may be very long, so the match never goes back.
+_INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_BROKEN = "_broken"
+_ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1), "maxNumLen": str((1 << 31) - 1), "columnNameOfCorruptRecord": _BROKEN}
 # Other names of the speakers.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
-def _text(record: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(record, path, "string"), F.lit(""))
+def _outline(record: str | Column) -> Column:
+    """The JSON with empty texts, and like objects that follow one another only once: a small
+    record of the same field paths, however long the conversation."""
+    emptied = F.regexp_replace(record, rf'(?s)("{_INSIDE}"\s*+:)|("){_INSIDE}(")', "$1$2$3")
+    return F.regexp_replace(emptied, r"(\{[^{}]*+\}\s*+,\s*+)\1++", "$1")
 
 
-def _turns(record: Column, mapping: tuple) -> Column:
+def _turns(record: str | Column, mapping: tuple) -> Column:
+    """The turns of a record of this layout; null if a part of it is no JSON."""
+    def text(field: Column) -> Column:
+        return F.coalesce(field, F.lit(""))
+
     if isinstance(mapping[0], str):
-        path, role, text = mapping
-        messages = F.try_variant_get(record, path, f"array<struct<`{role}`:string,`{text}`:string>>")
-        return F.transform(messages, lambda m: F.struct(F.coalesce(m[role], F.lit("")).alias("role"),
-                                                        F.coalesce(m[text], F.lit("")).alias("text")))
-    return F.array(*[F.struct(F.lit(role).alias("role"),
-                              F.concat_ws("\n", *[F.nullif(_text(record, p), F.lit("")) for p in paths]).alias("text"))
-                     for role, *paths in mapping])
+        name, role, content = mapping
+        fields = f"`{name}` array<struct<`{role}`:string,`{content}`:string>>"
+
+        def turns(r: Column) -> Column:
+            return F.transform(r[name], lambda m: F.struct(text(m[role]).alias("role"), text(m[content]).alias("text")))
+    else:
+        fields = ", ".join(f"`{name}` string" for _, *names in mapping for name in names)
+
+        def turns(r: Column) -> Column:
+            return F.array(*[F.struct(F.lit(role).alias("role"),
+                                      F.concat_ws("\n", *[F.nullif(text(r[n]), F.lit("")) for n in names]).alias("text"))
+                             for role, *names in mapping])
+
+    read = F.array(F.from_json(record, f"{fields}, {_BROKEN} string", _ANY_LENGTH))
+    return F.transform(read, lambda r: F.when(r[_BROKEN].isNull(), turns(r)))[0]
 
 
 def layout_fingerprint(record: Column) -> Column:
@@ -51,11 +71,10 @@ def layout_fingerprint(record: Column) -> Column:
 def canonical_turns(record: str | Column) -> Column:
     """Turns (role, text) of a JSON record; null if it is no JSON or of no known layout.
     Null roles and texts are empty."""
-    variant = F.try_parse_json(record)
-    layout = layout_fingerprint(variant)
+    layout = layout_fingerprint(F.try_parse_json(_outline(record)))
     chosen = F.lit(None).cast(_TURNS)
     for paths, mapping in LAYOUTS.items():
-        chosen = F.when(layout == F.xxhash64(F.lit(paths)), _turns(variant, mapping).cast(_TURNS)).otherwise(chosen)
+        chosen = F.when(layout == F.xxhash64(F.lit(paths)), _turns(record, mapping).cast(_TURNS)).otherwise(chosen)
     return F.transform(chosen, lambda t: F.struct(
         F.coalesce(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[t["role"]], t["role"])
         .alias("role"), t["text"].alias("text")))

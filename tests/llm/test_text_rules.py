@@ -1,5 +1,6 @@
 """Secret scans, chat formatting and URL filters. All secrets, chats and URLs are made up."""
 
+import hashlib
 import json
 import re
 import zlib
@@ -61,6 +62,29 @@ def test_chats_read_back(spark):
     assert sum(s["loss"] for s in got[1]["segments"]) == 3
 
 
+def test_very_long_texts_are_kept(spark):
+    """A made-up record with a text of 21 million characters."""
+    long = F.concat(F.lit('{"prompt": "ask", "response": "'), F.repeat(F.lit("word "), 4_200_000), F.lit('"}'))
+    turns = spark.range(1).select(chat.canonical_turns(long).alias("turns"))
+    got = turns.select(F.size("turns"), F.sha2(F.col("turns")[1]["text"], 256)).first()
+    assert tuple(got) == (2, hashlib.sha256(b"word " * 4_200_000).hexdigest())
+
+
+def test_layouts_are_told_apart_by_paths(spark):
+    """Made-up records, some of them broken on purpose."""
+    wanted = {
+        '{"prompt": "a \\"b\\": {", "response": 1.5}': [("user", 'a "b": {'), ("assistant", "1.5")],
+        '{"input": "", "instruction": "x", "output": null}': [("user", "x"), ("assistant", "")],
+        '{"messages": [{"role": "user", "content": "},{"}, {"content": "\\\\", "role": null}]}': [("user", "},{"), ("", "\\")],
+        '{"prompt": "\\q", "response": "a"}': None,
+        '{"prompt": "a", "response": "b"': None,
+        '{"prompt": {"a": "b"}, "response": "b"}': None,
+    }
+    rows = spark.createDataFrame([(r,) for r in wanted], "record string")
+    got = {r[0]: r[1] and [tuple(t) for t in r[1]] for r in rows.select("record", chat.canonical_turns("record")).collect()}
+    assert got == wanted
+
+
 def test_longest_rule_decides(spark):
     urls = {"http://a.example.org/es/1": ("example.org/es/", "block"), "x://EXAMPLE.org/en/19?q": ("example.org/en/1", "block"),
             "http://b.org/x": ("org/", "allow"), "http://b.org": (None, "allow"), "http://notexample.org/es/": ("org/", "allow"),
