@@ -140,15 +140,15 @@ _ANSWER_SCHEMA = "shard bigint, block bigint, fold int, totals binary, kept bina
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Totals of one shard's keys, for each block in its own order; ``kept`` leaves the tuning
-    fold out. ``types`` is the number of distinct training words in the shard."""
+    """Totals of one shard's keys in 64 bits, for each block in its own order; ``kept`` leaves the
+    tuning fold out. ``types`` is the number of distinct training words in the shard."""
     keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in requests["keys"].to_pylist()]
     counts = [_unpacked(x, np.uint32) for x in requests["counts"].to_pylist()]
     folds = requests["fold"].to_pylist()
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.uint32)
+    totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.uint64)
     kept = totals - np.bincount(place, np.concatenate([c * np.uint32(f == TUNING) for c, f in zip(counts, folds)]),
-                                len(distinct)).astype(np.uint32)
+                                len(distinct)).astype(np.uint64)
     own = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
     types = int(((distinct & np.uint64(1) == 0) & (totals > 0)).sum())
     return pa.table([requests["shard"], requests["block"], requests["fold"],
@@ -163,7 +163,7 @@ def _per_block(blocks: DataFrame, answers: DataFrame, column: str, use: Callable
     def joined(own: pa.Table, got: pa.Table) -> pa.Table:
         row = own.to_pylist()[0]
         got = got.sort_by("shard")[column].to_pylist()
-        data = np.concatenate([_unpacked(x, np.uint32) for x in got])
+        data = np.concatenate([_unpacked(x, np.uint64) for x in got])
         return use(row, *_Pairs(row["tokens"], row["words"], row["vocabulary"]).answers(data))
 
     answers = answers.select("block", "shard", column)

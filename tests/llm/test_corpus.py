@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -127,6 +128,15 @@ def test_scores(spark, odd):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)   # pairs help on texts not learned from
 
 
+def test_totals_of_very_frequent_words():
+    """Three blocks that have a word 3 billion times each, one of them held out for tuning."""
+    key, seen = (lm_scoring._packed(np.array([x], t)) for x, t in ((8, np.uint64), (3_000_000_000, np.uint32)))
+    asked = pa.table({"shard": [0] * 3, "block": [0, 1, 2], "fold": [0, 0, lm_scoring.TUNING], "keys": [key] * 3, "counts": [seen] * 3})
+    got = lm_scoring._answer(asked).to_pylist()
+    assert [int.from_bytes(r["totals"], "little") for r in got] == [9_000_000_000] * 3
+    assert int.from_bytes(got[2]["kept"], "little") == 6_000_000_000
+
+
 def test_mixture_is_a_distribution():
     weights = lm_scoring.learn_mixture(np.array([[3, 50, 0.5, 0.01], [3, 50, 0, 0.02], [0, 9, 0, 0.01]]), 0.001)
     assert np.allclose(weights.sum(axis=1), 1) and (weights[1:] > 0).all() and weights[0, 0] == 0
