@@ -133,16 +133,16 @@ def _rolled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def subtree_totals(nodes: DataFrame, paths: DataFrame, subtree_conversations: int) -> DataFrame:
     """``node``, ``n_leaves`` and ``saved_tokens`` over its subtree, from the nodes' own values.
 
-    A node with more than ``subtree_conversations`` has as many rows in ``paths``, which bounds how many
-    there are; so they are sent to all tasks and rolled up by one."""
+    The root and every node with more than ``subtree_conversations`` are upper nodes. Each of those has
+    as many rows in ``paths``, which bounds how many there are; so they are sent to all tasks and rolled
+    up by one."""
     schema = "node binary, n_leaves bigint, saved_tokens bigint"
-    many = F.col("n_convs") > subtree_conversations
+    many = (F.col("n_convs") > subtree_conversations) | (F.col("depth") == 0)
     upper = F.broadcast(nodes.where(many).select("node"))
     tops = (paths.join(upper.withColumnRenamed("node", "parent"), "parent", "left_semi").join(upper, "node", "left_anti")
             .select("conv_id", F.col("node").alias("subtree")))
     own = ["node", "parent", "depth", "n_leaves", "saved_tokens"]
-    # Without any upper node the whole trie is one subtree.
-    lower = (nodes.where(~many).join(tops, "conv_id", "left").select(F.coalesce("subtree", F.lit(b"")).alias("subtree"), *own)
+    lower = (nodes.where(~many).join(tops, "conv_id").select("subtree", *own)
              .repartition("subtree").sortWithinPartitions("subtree", "depth"))
     lower = staged(lower.mapInArrow(_rolled, schema), "subtree-totals")
     below = (lower.join(nodes.select("node", "parent"), "node").join(upper.withColumnRenamed("node", "parent"), "parent", "left_semi")
