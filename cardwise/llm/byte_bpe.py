@@ -17,7 +17,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,9 @@ PART_BYTES = 4 << 20
 REMEMBERED_CHARS = 64
 # The tokenizer's words: contractions, letters, digits, other marks, white space.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for ASCII texts, where the standard library is faster.
+_SPACE = r"\x20\x09-\x0D"
+_ASCII_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^{_SPACE}A-Za-z0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # One character of each kind of word that has no fixed length.
 _KINDS = "a1. "
 # Bytes that stand for themselves in the vocabulary; the others follow from character 256 on.
@@ -61,19 +64,11 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     return most
 
 
-@lru_cache(1)
-def _unassigned() -> re.Pattern:
-    """Characters that this Python doesn't know: libraries may take them for letters or not."""
-    unknown = (c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn")
-    runs = [[c for _, c in run] for _, run in groupby(enumerate(unknown), lambda x: x[1] - x[0])]
-    return re.compile("[" + "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs) + "]")
-
-
 class Vocabulary(dict):
     """A tokenizer file: ids of words, remembered up to ``most`` of them, and bytes of ids."""
 
     def __init__(self, path: str, most: int = 500_000):
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.tokenizer, self.most, self.assigned = Tokenizer.from_file(path), most, set()
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.lookahead = sufficient_lookahead(map(tuple, spec["model"]["merges"]))
@@ -87,9 +82,14 @@ class Vocabulary(dict):
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
 
     def words(self, text: str) -> list[str]:
-        if text.isascii() or not _unassigned().search(text):
-            return _WORDS.findall(text)
-        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        if text.isascii():
+            return _ASCII_WORDS.findall(text)
+        new = set(text) - self.assigned
+        # Libraries differ on characters that are too new for one of them.
+        if any(unicodedata.category(c) == "Cn" for c in new):
+            return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        self.assigned |= new
+        return _WORDS.findall(text)
 
     def merged(self, chars: str) -> list[tuple[int, int]]:
         """Ids and lengths of the tokens of one word, given in the vocabulary's characters."""
