@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
@@ -20,12 +21,15 @@ class WordIds(dict):
 
     For tokenizers that drop white space and split letters from other characters, such
     as the default one: the ids of a text are those of its words. Words of letters only
-    go straight to the merge model. Past ``most`` words it starts anew, which bounds a
+    go straight to the merge model. Control strings get their own ids, as the tokenizer gives
+    them, unless ``control`` is off: then they are ordinary text. Past ``most`` words it starts anew, which bounds a
     worker's memory and changes no result.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 1_000_000, control: bool = True):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.control = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()} if control else {}
+        self.marks = re.compile(b"(" + b"|".join(map(re.escape, self.control)) + b")")
         self.tokenizer.encode_special_tokens = True
         self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.rest = lru_cache(100_000)(lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -52,6 +56,12 @@ class WordIds(dict):
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a text in UTF-8."""
+        if any(mark in text for mark in self.control):
+            return np.concatenate([np.array([self.control[x]], np.uint32) if i % 2 else self._plain(x)
+                                   for i, x in enumerate(self.marks.split(text))])
+        return self._plain(text)
+
+    def _plain(self, text: bytes) -> np.ndarray:
         if len(self) > self.most:
             self._restart()
         words = text.lower().split()

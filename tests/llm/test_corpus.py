@@ -24,7 +24,7 @@ def _docs(spark, rows):
 @pytest.fixture(scope="module")
 def odd(spark):
     rows = [(i, f"word{i % 7} other{i % 11} " * (i % 23 + 1), "abc"[i % 3]) for i in range(600)]
-    rows += [(700, None, "a"), (701, "", None), (None, "x y", None), (702, "big " * 30_000, ""), (5, rows[5][1], "c")]
+    rows += [(703, "one<|endoftext|>two", "b"), (700, None, "a"), (701, "", None), (None, "x y", None), (702, "big " * 30_000, ""), (5, rows[5][1], "c")]
     return rows
 
 
@@ -57,9 +57,12 @@ def test_mix_comes_near_its_targets(spark, odd):
 
 def test_word_ids_equal_the_tokenizer():
     encoder = WordIds(PATH, most=3)
-    plain = Tokenizer.from_file(PATH)
-    for text in ("Don't STOP, it's Émile's naïve café—ok!!", "a\u0301 E\u0301 ΑΣ İx ǅ 12ab3 x_y", "", " \n\t", "한국어 中文 ᄀ가", "\u00a0a\u2003b\x1cc", "<|x|> ***"):
+    plain, escaped = Tokenizer.from_file(PATH), Tokenizer.from_file(PATH)
+    escaped.encode_special_tokens = True
+    for text in ("a<|endoftext|>b <|startoftext|><|endoftext|>", "<|endoftext|>", "<|ENDOFTEXT|> <|endoftext |>", "x<|endoftext|>E\u0301",
+                 "Don't STOP, it's Émile's naïve café—ok!!", "a\u0301 E\u0301 ΑΣ İx ǅ 12ab3 x_y", "", " \n\t", "한국어 中文 ᄀ가", "\u00a0a\u2003b\x1cc", "<|x|> ***"):
         assert encoder.encode(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+        assert WordIds(PATH, control=False).encode(text.encode()).tolist() == escaped.encode(text, add_special_tokens=False).ids, text
 
 
 def test_packing_fills_sequences_without_gaps(spark, odd):
@@ -67,7 +70,7 @@ def test_packing_fills_sequences_without_gaps(spark, odd):
     whole = Counter()
     for r in rows:
         whole[r["doc_id"]] += r["length"]
-    plain = WordIds(PATH).tokenizer
+    plain = Tokenizer.from_file(PATH)
     need = Counter()
     for i, text, _ in odd:
         need[i] += len(plain.encode(text or "", add_special_tokens=False).ids) + 1
@@ -81,7 +84,7 @@ def test_packing_fills_sequences_without_gaps(spark, odd):
 
 def test_packed_sequences_hold_the_tokens(spark, odd):
     rows = packing.pack(_docs(spark, odd), sequence_tokens=64, group_pieces=300, group_sequences=100).collect()
-    plain = WordIds(PATH).tokenizer
+    plain = Tokenizer.from_file(PATH)
     want = Counter((i, *plain.encode(text or "", add_special_tokens=False).ids, packing.END) for i, text, _ in odd if i != 5)
     whole = {}
     for r in sorted((r for r in rows if r["doc_id"] != 5), key=lambda r: r["start"]):   # 5 occurs twice
@@ -104,7 +107,7 @@ def test_tightest_bin():
 
 
 def test_context_limits(spark, odd):
-    plain = WordIds(PATH).tokenizer
+    plain = Tokenizer.from_file(PATH)
     lengths = [len(plain.encode(t or "", add_special_tokens=False).ids) for _, t, _ in odd]
     for r in token_counts.context_limits(_docs(spark, odd)).collect():
         limit = r["max_tokens"]
