@@ -6,6 +6,8 @@ package being installed on them.
 
 from __future__ import annotations
 
+import json
+import re
 import sys
 
 import numpy as np
@@ -72,3 +74,41 @@ def pair_comoments(columns: list[str], means: list[float]):
                             "syy": sxx.T[iu], "sxy": sxy[iu],
                             "low_x": low[iu], "high_x": high[iu], "low_y": low.T[iu], "high_y": high.T[iu]})
     return run
+
+
+# Longer text or numbers stop the JVM's JSON readers in places; no valid number needs them.
+LONG_VALUE = 1000
+
+
+def _short(value):
+    """A value of a transaction with long text cut down to what decides whether it is a number."""
+    if isinstance(value, (list, dict)):
+        return []
+    if isinstance(value, float) and value in (float("inf"), float("-inf")):
+        return "inf"
+    if isinstance(value, str) and len(value) > LONG_VALUE:
+        decimal = re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", value, re.ASCII)
+        return str(float(value)) if decimal else "text"
+    return value
+
+
+def reread_requests(bodies: pd.Series) -> pd.Series:
+    """Request bodies as plain JSON: of a repeated key the last value, of values at the top only
+    the transactions, numbers as doubles. NULL for what is no JSON object."""
+    def reread(body):
+        if body is None:
+            return None
+        try:
+            top = json.loads(body, parse_int=float)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(top, dict):
+            return None
+        items = top.get("transactions")
+        if isinstance(items, list):
+            items = [{k[:LONG_VALUE]: _short(v) for k, v in x.items()} if isinstance(x, dict) else 0 for x in items]
+        elif items is not None:
+            items = 0
+        return json.dumps({"transactions": items} if "transactions" in top else {})
+
+    return bodies.map(reread, na_action=None).astype(object)
