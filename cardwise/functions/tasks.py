@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -112,3 +113,56 @@ def reread_requests(bodies: pd.Series) -> pd.Series:
         return json.dumps({"transactions": items} if "transactions" in top else {})
 
     return bodies.map(reread, na_action=None).astype(object)
+
+
+class Trees(NamedTuple):
+    """Nodes of several trees in one numbering, with the place of each tree's root. A leaf is its
+    own child; otherwise values up to the threshold go left."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def probability(self, x: np.ndarray, rows: int = 2048) -> np.ndarray:
+        """The probability of class 1 for each row of features; half of its log-odds is the
+        sum of the values where the row ends in each tree."""
+        margin = np.empty(len(x))
+        for at in range(0, len(x), rows):
+            part = x[at:at + rows]
+            node = np.tile(self.roots, (len(part), 1))
+            while True:
+                goes_left = np.take_along_axis(part, self.feature[node], axis=1) <= self.threshold[node]
+                below = np.where(goes_left, self.left[node], self.right[node])
+                if (below == node).all():
+                    break
+                node = below
+            margin[at:at + rows] = self.value[node].sum(axis=1)
+        return 1.0 / (1.0 + np.exp(-2.0 * margin))
+
+
+def tree_probability(trees: Trees):
+    """A pandas UDF's function: probabilities of rows given as arrays of features; NULL for NULL."""
+    def score(inputs: pd.Series) -> pd.Series:
+        out = pd.Series(np.nan, index=inputs.index).astype(object).where(inputs.notna(), None)
+        known = inputs.notna().to_numpy()
+        if known.any():
+            out[known] = trees.probability(np.stack(inputs[known].to_list()).astype("float64"))
+        return out
+    return score
+
+
+def tree_probabilities(trees: Trees):
+    """The same for a list of such arrays per row."""
+    def score(inputs: pd.Series) -> pd.Series:
+        known = inputs[inputs.notna()]
+        sizes = [len(x) for x in known]
+        out = pd.Series([None] * len(inputs), index=inputs.index, dtype=object)
+        if sum(sizes):
+            found = np.split(trees.probability(np.stack([row for x in known for row in x]).astype("float64")), np.cumsum(sizes)[:-1])
+            for i, p in zip(known.index, found):
+                out[i] = p
+        return out
+    return score

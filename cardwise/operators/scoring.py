@@ -43,6 +43,10 @@ class LinearForm:
     def probability(self, value_of=F.col) -> Column:
         return sigmoid(self.margin(value_of))
 
+    def probabilities(self, items: Column, value_of) -> Column:
+        """One probability per element of an array; ``value_of(element, feature)`` gives its values."""
+        return F.transform(items, lambda m: self.probability(lambda f: value_of(m, f)))
+
 
 def version_forms(weights: DataFrame, scalers: DataFrame, chosen: DataFrame) -> list[LinearForm]:
     """Linear forms of the chosen (name, version) rows that have weights.
@@ -142,10 +146,15 @@ def score_as_served(rows: DataFrame, timeline: DataFrame, names: list[str], form
                         _pair_probability().alias("probability"))
 
 
-def batch_score(txns: DataFrame, forms: list[LinearForm], key: str = "id") -> DataFrame:
-    """Every complete row scored by each form: name, version, id, probability,
-    label = probability ≥ 0.5."""
-    scored = score_with_forms(txns.where(complete_rows(txns)), forms, [key])
+def batch_score(txns: DataFrame, forms: list, key: str = "id") -> DataFrame:
+    """Every complete row scored by each form, linear or trees: name, version, id,
+    probability, label = probability ≥ 0.5."""
+    rows = txns.where(complete_rows(txns))
+    scored = score_with_forms(rows, [f for f in forms if isinstance(f, LinearForm)], [key])
+    for f in forms:
+        if not isinstance(f, LinearForm):
+            scored = scored.unionByName(rows.select(F.lit(f.name).alias("name"), F.lit(f.version).cast("bigint").alias("version"),
+                                                    key, f.probability().alias("probability")))
     return scored.select("name", "version", key, "probability",
                          (F.col("probability") >= 0.5).cast("int").alias("label"))
 

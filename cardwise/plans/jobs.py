@@ -75,13 +75,13 @@ def register_candidates(spark: SparkSession, tables_dir: str, registry_dir: str
     return written.select("name", "version", "run_id", "stage")
 
 
-def score_requests(spark: SparkSession, tables_dir: str, name: str = CHAMPION) -> DataFrame:
-    """Answer valid requests with the Production model; rejected requests and
-    their reasons go to a separate output. Both outputs come from one pass
+def score_requests(spark: SparkSession, tables_dir: str, name: str = CHAMPION, registry_dir: str | None = None) -> DataFrame:
+    """Answer valid requests with the Production model, of any family; rejected requests and
+    their reasons go to a separate output. The registry lies in ``registry_dir`` or beside the requests. Both outputs come from one pass
     over the requests, written as two partitions of one table."""
     work = scratch_path(spark, "requests")
     responses, rejected = rq.request_score(read_table(spark, tables_dir, "score_requests"),
-                                           champion_form(spark, tables_dir, name), name)
+                                           champion_form(spark, registry_dir or tables_dir, name), name)
     both = responses.select(F.lit("answered").alias("outcome"), "*", F.lit(None).cast("string").alias("reason")) \
         .unionByName(rejected.select(F.lit("rejected").alias("outcome"), "*"), allowMissingColumns=True)
     both.write.mode("overwrite").partitionBy("outcome").parquet(os.path.join(work, "outcomes"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import metrics, monitoring, profile, registry, requests, scoring, tracking, validate
+from cardwise.plans.forms import load_forms, production_forms
 from cardwise.schema import FEATURES, KEY, LABEL
 from cardwise.session import written
 from cardwise.sources.tables import read_table
@@ -209,19 +210,14 @@ def serving_input_drift(spark, d):
     return monitoring.input_drift(_t(spark, d, "card_txns"), served)
 
 
-def production_forms(spark, d):
-    """Linear forms of each name's current Production version."""
-    prod = registry.production_versions(_t(spark, d, "model_versions")).where(F.col("version").isNotNull())
-    return scoring.version_forms(_t(spark, d, "model_weights"), _t(spark, d, "model_scalers"), prod)
+def production_batch_score(spark, d, registry_dir=None):
+    """All transactions scored with each name's Production version, of any family; the registry
+    is that of ``registry_dir`` or lies beside the transactions."""
+    return scoring.batch_score(_t(spark, d, "card_txns"), production_forms(spark, registry_dir or d))
 
 
-def production_batch_score(spark, d):
-    return scoring.batch_score(_t(spark, d, "card_txns"), production_forms(spark, d))
-
-
-def champion_form(spark, d, name=CHAMPION):
-    forms = [f for f in production_forms(spark, d) if f.name == name]
-    return forms[0] if forms else None
+def champion_form(spark, registry_dir, name=CHAMPION):
+    return next(iter(production_forms(spark, registry_dir, name)), None)
 
 
 # Scoring requests.
@@ -254,7 +250,6 @@ def serving_daily(spark, d, name=CHAMPION):
     versions = _t(spark, d, "model_versions")
     timeline = registry.production_as_of(versions).where(F.col("name") == name)
     used = timeline.select("name", "version").distinct()
-    forms = {f.version: f for f in scoring.version_forms(_t(spark, d, "model_weights"),
-                                                         _t(spark, d, "model_scalers"), used)}
+    forms = {f.version: f for f in load_forms(spark, d, used)}
     answered, _ = score_as_of(_t(spark, d, "score_requests"), timeline, forms, name)
     return requests.serving_daily_summary(answered)

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import registry, scoring
+from cardwise.operators import registry
+from cardwise.plans.forms import load_forms, production_forms
 from cardwise.session import scratch_path
 from cardwise.sources.tables import read_table, table_path
 from cardwise.streaming import scoring as ss
@@ -27,8 +28,7 @@ def production_cache(spark: SparkSession, tables_dir: str) -> ss.FormCache:
 
     def forms(serving: dict):
         chosen = spark.createDataFrame(list(serving.items()), "name string, version bigint")
-        return scoring.version_forms(read_table(spark, tables_dir, "model_weights"),
-                                     read_table(spark, tables_dir, "model_scalers"), chosen)
+        return load_forms(spark, tables_dir, chosen)
     return ss.FormCache(versions, forms)
 
 
@@ -43,8 +43,8 @@ def run_transaction_stream(spark: SparkSession, source_path: str, tables_dir: st
     return ss.read_output(spark, os.path.join(work, "out"), SCORE_SCHEMA)
 
 
-def stream_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_transaction_stream(spark, table_path(tables_dir, "card_txns"), tables_dir,
+def stream_score(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> DataFrame:
+    return run_transaction_stream(spark, table_path(tables_dir, "card_txns"), registry_dir or tables_dir,
                                   scratch_path(spark, "stream-score"))
 
 
@@ -55,8 +55,7 @@ def stream_request_score(spark: SparkSession, tables_dir: str, name: str = CHAMP
     versions = read_table(spark, tables_dir, "model_versions")
     timeline = registry.production_as_of(versions).where(F.col("name") == name)
     used = timeline.select("name", "version").distinct()
-    forms = {f.version: f for f in scoring.version_forms(read_table(spark, tables_dir, "model_weights"),
-                                                         read_table(spark, tables_dir, "model_scalers"), used)}
+    forms = {f.version: f for f in load_forms(spark, tables_dir, used)}
     path = table_path(tables_dir, "score_requests")
     src = ss.file_stream(spark, path, spark.read.parquet(path).schema)
     q = ss.stream_request_score(spark, src, timeline, forms, name, work, os.path.join(work, "checkpoint"))
@@ -70,3 +69,15 @@ def stream_request_score(spark: SparkSession, tables_dir: str, name: str = CHAMP
 def stream_request_rejections(spark: SparkSession, tables_dir: str, name: str = CHAMPION) -> DataFrame:
     """Every request of the stream that got no answer, with its reason."""
     return stream_request_score(spark, tables_dir, name, include_rejected=True)[1]
+
+
+def stream_request_answers(spark: SparkSession, tables_dir: str, registry_dir: str, name: str = CHAMPION) -> tuple[DataFrame, DataFrame]:
+    """Answer the request stream with the model that is in Production when a batch arrives;
+    returns the answers and the refused requests with their reasons."""
+    work = scratch_path(spark, "stream-answers")
+    path = table_path(tables_dir, "score_requests")
+    src = ss.file_stream(spark, path, spark.read.parquet(path).schema)
+    ss.stream_answers(src, lambda: next(iter(production_forms(spark, registry_dir, name)), None), name, work,
+                      os.path.join(work, "checkpoint")).awaitTermination()
+    return (ss.read_output(spark, os.path.join(work, "responses"), ss.RESPONSE_SCHEMA),
+            ss.read_output(spark, os.path.join(work, "rejected"), ss.REJECT_SCHEMA))

@@ -106,7 +106,8 @@ def score_as_of(requests: DataFrame, timeline: DataFrame, forms: dict[int, Linea
     usable = F.col("serving_version").isin(*forms.keys()) if forms else F.lit(False)
     preds = F.lit(None).cast("array<struct<label:int,probability:double>>")
     for v, form in forms.items():
-        preds = F.when(F.col("serving_version") == v, rq.predictions_array(form, F.col("_maps"))).otherwise(preds)
+        own = F.col("serving_version") == v
+        preds = F.when(own, rq.predictions_array(form, F.when(own, F.col("_maps")))).otherwise(preds)
     answered = ok.where(usable).select("request_id", "received_at", F.lit(model_name).alias("model_name"),
                                        F.col("serving_version").cast("string").alias("model_version"),
                                        preds.alias("predictions"))
@@ -120,10 +121,17 @@ def stream_request_score(spark: SparkSession, source: DataFrame, timeline: DataF
                          forms: dict[int, LinearForm], model_name: str, out_dir: str, checkpoint: str):
     """Score each accepted request with the version serving at its received_at;
     rejected requests (and those with no serving model) go to ``rejected``."""
-    timeline = timeline.cache()
+    return _answer_batches(source, lambda batch: score_as_of(batch, timeline, forms, model_name), out_dir, checkpoint)
 
+
+def stream_answers(source: DataFrame, production_form: Callable, model_name: str, out_dir: str, checkpoint: str):
+    """Answer each accepted request with the form that ``production_form`` gives for its batch."""
+    return _answer_batches(source, lambda batch: rq.request_score(batch, production_form(), model_name), out_dir, checkpoint)
+
+
+def _answer_batches(source: DataFrame, answer: Callable, out_dir: str, checkpoint: str):
     def each(batch: DataFrame, batch_id: int):
-        answered, refused = score_as_of(batch, timeline, forms, model_name)
+        answered, refused = answer(batch)
         answered.write.mode("overwrite").parquet(os.path.join(out_dir, "responses", f"batch={batch_id}"))
         refused.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected", f"batch={batch_id}"))
 

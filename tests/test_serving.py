@@ -2,17 +2,20 @@
 All inputs are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cardwise.operators import scoring
+from cardwise.operators import models
 from cardwise.operators.registry import production_versions, registry_state
 from cardwise.operators.validate import ValidationError
-from cardwise.plans import ingest, serving, training
+from cardwise.plans import ingest, jobs, reports, serving, training
 from cardwise.plans.walk_forward import walk_forward
-from cardwise.schema import STANDARD_COLUMNS
+from cardwise.schema import FEATURES, STANDARD_COLUMNS
 from cardwise.sources.tables import read_table, table_path
+from cardwise.streaming import jobs as stream_jobs
 from tests.test_training_run import EV, _raw
 
 NOW = dt.datetime(2026, 10, 1)
@@ -65,11 +68,24 @@ def test_promoted_model_is_served(spark, tmp_path, monkeypatch, family):
     assert read_table(spark, home, "model_versions").count() == versions.count() == 4
     report = spark.read.json(run.folder("register", "report")).first()
     assert "version 2 goes to Production" in report.explanation
-    if family == "logistic_regression":   # batch scoring from the weights agrees with the saved pipeline
-        forms = scoring.version_forms(read_table(spark, home, "model_weights"), read_table(spark, home, "model_scalers"),
-                                      production_versions(versions))
-        for r in scoring.batch_score(raw, forms).collect():
-            assert r.version == 2 and r.probability == pytest.approx(got[r.id].probability, abs=1e-9)
+    # Every scoring job agrees with the saved pipeline.
+    uri = read_table(spark, home, "model_files").first()["model_uri"]
+    saved = {r.id: r.probability for r in models.FittedModel(family, {}, PipelineModel.load(uri)).score(raw).collect()}
+    near = lambda rows: {r.id: r.probability for r in rows} == pytest.approx(saved, abs=1e-9)
+    assert near(got.values())
+    data = str(tmp_path / "data")
+    raw.write.parquet(table_path(data, "card_txns"))
+    assert near(reports.production_batch_score(spark, data, home).collect())
+    assert near(stream_jobs.stream_score(spark, data, home).collect())
+    rows = [r.asDict() for r in raw.orderBy("id").limit(30).collect()]
+    bodies = [(i, NOW, json.dumps({"transactions": [{f: r[f] for f in FEATURES} for r in rows[i:i + 3]]})) for i in range(0, 30, 3)]
+    spark.createDataFrame([*bodies, (99, NOW, "{")], "request_id long, received_at timestamp, body string").write.parquet(
+        table_path(data, "score_requests"))
+    answered = {r.request_id: r.predictions for r in jobs.score_requests(spark, data, "m", home).collect()}
+    assert [p.probability for i in sorted(answered) for p in answered[i]] == pytest.approx([saved[r["id"]] for r in rows], abs=1e-9)
+    streamed, refused = stream_jobs.stream_request_answers(spark, data, home, "m")
+    assert {r.request_id: r.predictions for r in streamed.collect()} == answered
+    assert [(r.request_id, r.reason) for r in refused.collect()] == [(99, "bad_json")]
 
 
 def test_incumbent_serves_without_a_promotion(spark, tmp_path):
