@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -157,12 +159,29 @@ def tree_probability(trees: Trees):
 def tree_probabilities(trees: Trees):
     """The same for a list of such arrays per row."""
     def score(inputs: pd.Series) -> pd.Series:
-        known = inputs[inputs.notna()]
-        sizes = [len(x) for x in known]
-        out = pd.Series([None] * len(inputs), index=inputs.index, dtype=object)
-        if sum(sizes):
-            found = np.split(trees.probability(np.stack([row for x in known for row in x]).astype("float64")), np.cumsum(sizes)[:-1])
-            for i, p in zip(known.index, found):
-                out[i] = p
-        return out
+        rows = [row for x in inputs if x is not None for row in x]
+        found = iter(trees.probability(np.stack(rows).astype("float64")).tolist() if rows else ())
+        return pd.Series([None if x is None else [next(found) for _ in x] for x in inputs], index=inputs.index, dtype=object)
     return score
+
+
+def count_quotes(batches):
+    """Lines of file blocks, in order, with their number ``n`` in the block, the quotes in it before and
+    after each, and the last line up to it with an even and with an odd number of quotes before it (-1: none).
+
+    Which of the two began the line's record depends on the blocks before, which other tasks read."""
+    block, n, quotes, last = None, 0, 0, [-1, -1]
+    for batch in batches:
+        of = list(zip(batch.column("file_name").to_pylist(), batch.column("block").to_pylist()))
+        starts = [i for i in range(len(of)) if i == 0 or of[i] != of[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(of)]):
+            if of[start] != block:
+                block, n, quotes, last = of[start], 0, 0, [-1, -1]
+            part = batch.slice(start, end - start)
+            found = pc.count_substring(part.column("line"), '"').to_numpy(zero_copy_only=False).astype("int64")
+            after = quotes + np.cumsum(found)
+            before, numbers = after - found, n + np.arange(len(found))
+            begun = [np.maximum(np.maximum.accumulate(np.where(before % 2 == odd, numbers, -1)), last[odd]) for odd in (0, 1)]
+            n, quotes, last = n + len(found), int(after[-1]), [int(b[-1]) for b in begun]
+            yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (numbers, before, after, *begun))],
+                                             [*part.schema.names, "n", "before", "after", "even", "odd"])

@@ -174,3 +174,24 @@ def validation_holdout(rows: DataFrame, validation_size: float = 0.25, seed: int
     """Stratified fit/validation split (column ``part``)."""
     return quota_split(rows, salt=salt, seed=seed, take="rest_of_ceil", size=validation_size,
                        label=label, key=key, out_col="part", names=("fit", "validation"))
+
+
+# Copies of a row that are listed at once.
+SHARE = 1_000_000
+
+
+def numbered_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a text ``key`` made from its content and a number among identical rows, for
+    splitting tables that have no key of their own.
+
+    Identical rows can't be told apart, so only how many there are matters: they are counted
+    with partial sums and written out again. The keys are the same for any order and
+    partitioning of the rows, and unrelated to the values.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    content = F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_content", content)
+    shares = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(SHARE).cast("bigint"))))
+    numbers = F.sequence("_from", F.least(F.col("_from") + SHARE, "_copies") - 1)
+    return shares.select(*columns, "_content", F.explode(numbers).alias("_number")).select(
+        *columns, F.concat_ws(":", "_content", "_number").alias(key))

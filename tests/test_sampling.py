@@ -2,12 +2,15 @@
 
 import math
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import portable_hash
 from cardwise.operators import sampling
 from cardwise.operators.scaling import scaler_apply, scaler_fit, scaler_values
+from cardwise.plans import preprocess
+from tests.test_training_run import _raw
 
 
 def _rows(spark, n=5000, pos_every=7):
@@ -73,3 +76,21 @@ def test_population_scaler(spark):
     assert const["scale"] == 1.0
     scaled = scaler_apply(df, scaler_values(scaler_fit(df)))
     assert abs(sum(r["Amount"] for r in scaled.collect())) < 1e-9
+
+
+def test_tables_without_a_key_split_the_same_way_each_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sampling, "SHARE", 100)
+    rows = _raw(spark, 200).drop("id")
+    copied = rows.unionByName(rows.limit(3).crossJoin(spark.range(350)).drop("id"))
+    copied.write.parquet(str(tmp_path / "in"))
+    found = []
+    for n in (1, 7):
+        table, sizes = preprocess.preprocess_split_write(spark.read.parquet(str(tmp_path / "in")).repartition(n), str(tmp_path / str(n)))
+        assert table.columns == [*rows.columns, "split"]
+        assert sizes == {"train": 1000, "test": 250}
+        found.append(sorted((r.split, r.V1, r.V2, r.Class) for r in table.collect()))
+        (mean, scale), back = scaler_values(preprocess.read_scaler(spark, str(tmp_path / str(n)))), table.collect()
+        assert sum(r.Amount * scale + mean for r in back) / 1250 == pytest.approx(copied.agg(F.avg("Amount")).first()[0])
+    assert found[0] == found[1]
+    assert sorted(r[1:] for r in found[0]) == sorted((r.V1, r.V2, r.Class) for r in copied.collect())
+    assert preprocess.split_read(spark, str(tmp_path / "7"), "test").columns == ["split", "features", "label"]

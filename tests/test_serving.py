@@ -77,8 +77,8 @@ def test_promoted_model_is_served(spark, tmp_path, monkeypatch, family):
     raw.write.parquet(table_path(data, "card_txns"))
     assert near(reports.production_batch_score(spark, data, home).collect())
     assert near(stream_jobs.stream_score(spark, data, home).collect())
-    rows = [r.asDict() for r in raw.orderBy("id").limit(30).collect()]
-    bodies = [(i, NOW, json.dumps({"transactions": [{f: r[f] for f in FEATURES} for r in rows[i:i + 3]]})) for i in range(0, 30, 3)]
+    rows = [r.asDict() for r in raw.orderBy("id").limit(9).collect()]
+    bodies = [(i, NOW, json.dumps({"transactions": [{f: r[f] for f in FEATURES} for r in rows[i:j]]})) for i, j in ((0, 1), (1, 3), (3, 4), (4, 9))]
     spark.createDataFrame([*bodies, (99, NOW, "{")], "request_id long, received_at timestamp, body string").write.parquet(
         table_path(data, "score_requests"))
     answered = {r.request_id: r.predictions for r in jobs.score_requests(spark, data, "m", home).collect()}
