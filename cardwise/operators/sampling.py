@@ -51,11 +51,6 @@ def largest_remainder(total: int, counts: dict, share_num: int | None = None, *,
     return base
 
 
-# A boundary bucket up to this size is ranked directly (one task per stratum);
-# a larger one is narrowed first by a histogram of full hash values.
-DIRECT_RANK_ROWS = 2_000_000
-
-
 def _cut_points(narrow: DataFrame, hist: DataFrame, quotas: dict, stratum: str, key: str) -> DataFrame:
     """One row per stratum with (h_cut, k_cut): the quota-th smallest (h, key).
 
@@ -75,21 +70,15 @@ def _cut_points(narrow: DataFrame, hist: DataFrame, quotas: dict, stratum: str,
         bounds = spark.createDataFrame([(r[stratum], r["_b"], r["r1"]) for r in b1],
                                        f"{stratum} int, _b bigint, r1 bigint")
         inb = narrow.withColumn("_b", F.shiftright("_h", 32 - _TOP_BITS)).join(F.broadcast(bounds), [stratum, "_b"])
-        if max(r["c"] for r in b1) > DIRECT_RANK_ROWS:
-            # Level 2: full hash values inside the boundary bucket only.
-            h2 = inb.groupBy(stratum, "_h", "r1").agg(F.count(F.lit(1)).alias("c"))
-            w2 = Window.partitionBy(stratum).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
-            h2 = h2.withColumn("upto", F.sum("c").over(w2))
-            b2 = h2.where((F.col("upto") >= F.col("r1")) & (F.col("upto") - F.col("c") < F.col("r1"))) \
-                   .select(stratum, F.col("_h").alias("h_cut"),
-                           (F.col("r1") - (F.col("upto") - F.col("c"))).alias("r_in"))
-            inb = narrow.join(F.broadcast(b2), stratum).where(F.col("_h") == F.col("h_cut"))
-            order = [key]
-        else:
-            inb = inb.withColumn("r_in", F.col("r1"))
-            order = ["_h", key]
+        # Level 2: full hash values inside the boundary bucket only.
+        h2 = inb.groupBy(stratum, "_h", "r1").agg(F.count(F.lit(1)).alias("c"))
+        w2 = Window.partitionBy(stratum).orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
+        h2 = h2.withColumn("upto", F.sum("c").over(w2))
+        b2 = h2.where((F.col("upto") >= F.col("r1")) & (F.col("upto") - F.col("c") < F.col("r1"))) \
+               .select(stratum, F.col("_h").alias("h_cut"), (F.col("r1") - (F.col("upto") - F.col("c"))).alias("r_in"))
+        inb = narrow.join(F.broadcast(b2), stratum).where(F.col("_h") == F.col("h_cut"))
         # Level 3: rank the few remaining rows.
-        w3 = Window.partitionBy(stratum).orderBy(*order)
+        w3 = Window.partitionBy(stratum).orderBy(key)
         cut = (inb.withColumn("_r", F.row_number().over(w3)).where(F.col("_r") == F.col("r_in"))
                .select(stratum, F.col("_h").alias("h_cut"), F.col(key).alias("k_cut")))
         cuts = {r[stratum]: (r["h_cut"], r["k_cut"]) for r in cut.collect()}
@@ -98,15 +87,12 @@ def _cut_points(narrow: DataFrame, hist: DataFrame, quotas: dict, stratum: str,
     return spark.createDataFrame(rows, f"{stratum} int, h_cut bigint, k_cut {ktype}")
 
 
-def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: float,
-                stratified: bool = True, label: str = LABEL, key: str = KEY,
-                threshold: int | None = None, out_col: str = "split",
-                names: tuple[str, str] = ("train", "test")) -> DataFrame:
-    """Mark each row ``names[0]`` (selected) or ``names[1]``.
+def _mark_first(df: DataFrame, quotas_of, *, salt: str, seed: int, stratified: bool = True, label: str = LABEL,
+                key: str = KEY, out_col: str, names: tuple[str, str]) -> DataFrame:
+    """Mark the first rows of each stratum in hash order ``names[0]``, the rest ``names[1]``.
 
-    ``take='rest_of_ceil'``: the selected share is n − ceil(size·n) (a test or
-    validation share ``size``). ``take='floor'``: the selected count is
-    floor(size·n), applied only when n > ``threshold`` (else all rows).
+    ``quotas_of`` gives the number of rows to select per stratum from the strata's sizes. With
+    one salt and seed, a smaller selection lies within a larger one.
     """
     stratum = "_stratum"
     base = df.withColumn(stratum, F.col(label).cast("int") if stratified else F.lit(0))
@@ -120,25 +106,11 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     hist = narrow.groupBy(stratum, F.shiftright("_h", 32 - _TOP_BITS).alias("_b")) \
         .agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r[stratum]: r["c"] for r in hist.groupBy(stratum).agg(F.sum("c").alias("c")).collect()}
-    n = sum(counts.values())
-    if stratified and any(c < 2 for c in counts.values()):
-        hist.unpersist()
-        raise SplitError(f"each class needs at least two rows to split, got {counts}")
-    # Shares are exact decimals (0.2, 0.25): compute with fractions so that
-    # ceil(0.2 * 15) is 3, not 4 as in binary floating point.
-    share = Fraction(str(size))
-    if take == "rest_of_ceil":
-        target = n - math.ceil(share * n)
-    elif threshold is not None and n <= threshold:
-        target = n
-    else:
-        target = math.floor(share * n)
-    quotas = largest_remainder(n, counts, target=target)
     # The per-stratum tables below (quotas, boundary buckets, cuts) have one
     # row per stratum, already counted on the driver, so broadcasting them is
     # bounded by that count.
     try:
-        cuts = _cut_points(narrow, hist, quotas, stratum, key)
+        cuts = _cut_points(narrow, hist, quotas_of(counts), stratum, key)
     finally:
         hist.unpersist()
     picked = (F.col("_h") < F.col("h_cut")) | ((F.col("_h") == F.col("h_cut")) & (F.col(key) <= F.col("k_cut")))
@@ -147,6 +119,44 @@ def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: fl
     return out.drop(stratum, "_h", "h_cut", "k_cut")
 
 
+def quota_split(df: DataFrame, *, salt: str, seed: int = 42, take: str, size: float,
+                stratified: bool = True, label: str = LABEL, key: str = KEY,
+                threshold: int | None = None, out_col: str = "split",
+                names: tuple[str, str] = ("train", "test")) -> DataFrame:
+    """Mark each row ``names[0]`` (selected) or ``names[1]``.
+
+    ``take='rest_of_ceil'``: the selected share is n − ceil(size·n) (a test or
+    validation share ``size``). ``take='floor'``: the selected count is
+    floor(size·n), applied only when n > ``threshold`` (else all rows).
+    """
+    def quotas_of(counts: dict) -> dict:
+        n = sum(counts.values())
+        if stratified and any(c < 2 for c in counts.values()):
+            raise SplitError(f"each class needs at least two rows to split, got {counts}")
+        # Shares are exact decimals (0.2, 0.25): compute with fractions so that
+        # ceil(0.2 * 15) is 3, not 4 as in binary floating point.
+        share = Fraction(str(size))
+        if take == "rest_of_ceil":
+            target = n - math.ceil(share * n)
+        elif threshold is not None and n <= threshold:
+            target = n
+        else:
+            target = math.floor(share * n)
+        return largest_remainder(n, counts, target=target)
+
+    return _mark_first(df, quotas_of, salt=salt, seed=seed, stratified=stratified, label=label, key=key,
+                       out_col=out_col, names=names)
+
+
+def one_in(rows: DataFrame, parts: int, seed: int = 42, salt: str = "round", label: str = LABEL,
+           key: str = KEY) -> DataFrame:
+    """A sample with one in ``parts`` rows of each class, rounded up. A sample with more ``parts``
+    lies within one with fewer."""
+    marked = _mark_first(rows, lambda counts: {c: -(-n // parts) for c, n in counts.items()}, salt=salt, seed=seed,
+                         label=label, key=key, out_col="_part", names=("in", "out"))
+    return marked.where(F.col("_part") == "in").drop("_part")
+
+
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, salt: str = "test",
                      label: str = LABEL, key: str = KEY) -> DataFrame:
     """Train/test split with n_test = ceil(test_size·n) and class ratios kept."""

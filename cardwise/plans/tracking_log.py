@@ -34,9 +34,9 @@ class RunLog:
     def log_params(self, rid: str, params: dict):
         self.params += [(rid, k, v if isinstance(v, str) else repr(v)) for k, v in params.items()]
 
-    def log_metrics(self, rid: str, metrics: dict):
+    def log_metrics(self, rid: str, metrics: dict, step: int = 0):
         now = dt.datetime.now(dt.timezone.utc)
-        self.metrics += [(rid, k, float(v), 0, now) for k, v in metrics.items() if v is not None]
+        self.metrics += [(rid, k, float(v), step, now) for k, v in metrics.items() if v is not None]
 
     def write(self, spark: SparkSession, folder: str):
         spark.createDataFrame(self.runs, "run_id string, experiment_id string, run_name string, "

@@ -28,6 +28,7 @@ from cardwise.plans import ingest as ingest_job
 from cardwise.plans import preprocess as prep
 from cardwise.plans.tracking_log import RunLog
 from cardwise.schema import AMOUNT, FAMILIES, KEY, LABEL, METRICS
+from cardwise.session import written
 
 DECISION_SCHEMA = ("candidate_family string, candidate_metric double, incumbent_version bigint, "
                    "incumbent_metric double, metric string, min_delta double, promoted boolean, "
@@ -46,40 +47,51 @@ class StageError(RuntimeError):
     """Raised when a stage cannot run (e.g. a family was never tuned)."""
 
 
-def tune_models(spark: SparkSession, train: DataFrame, work: str, families=FAMILIES, n_trials: int = 5,
-                seed: int = 42, log: RunLog | None = None, parallelism: int = 8) -> tuple[DataFrame, dict]:
-    """Random search per family on a stratified subsample, scored by validation F1.
-
-    The fit/validation holdout is computed once and written, then every trial
-    reads it. Trials are independent Spark jobs and run concurrently.
-    Returns (one row per family and trial, best parameters per family).
-    """
+def _checked(families) -> list[str]:
     families = list(families)
     if not families:
         raise ValueError("no model families to tune")
-    for f in families:
-        models.check_family(f)
+    return [models.check_family(f) for f in families]
+
+
+def _draws(family: str, n_trials: int, seed: int) -> list[dict]:
+    rng = random.Random(f"{seed}:{family}")
+    return [models.draw_params(family, rng) for _ in range(n_trials)]
+
+
+def _tuning_rows(spark: SparkSession, train: DataFrame, work: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The fit and validation rows that all trials share, from a stratified subsample, written once."""
     sub = sampling.tuning_subsample(train.select(KEY, *[c for c in train.columns if c not in (KEY, "split")]),
                                     seed=seed)
     hold_path = os.path.join(work, "holdout")
     sampling.validation_holdout(sub, seed=seed).write.mode("overwrite").parquet(hold_path)
     hold = spark.read.parquet(hold_path)
-    fit_rows = hold.where(F.col("part") == "fit").drop("part")
-    val_rows = hold.where(F.col("part") == "validation").drop("part")
-    n_fit = fit_rows.count()
+    return hold.where(F.col("part") == "fit").drop("part"), hold.where(F.col("part") == "validation").drop("part")
 
-    jobs = []
-    for fi, fam in enumerate(families):
-        rng = random.Random(f"{seed}:{fam}")
-        for k in range(n_trials):
-            jobs.append((fam, k, models.draw_params(fam, rng)))
+
+def _validation_f1(family: str, params: dict, fit_rows: DataFrame, n_fit: int, val_rows: DataFrame, seed: int) -> float:
+    fitted = models.fit(family, fit_rows, params, seed=seed, n_rows=n_fit)
+    scored = fitted.score(val_rows, keep=[KEY, LABEL]).withColumnRenamed(LABEL, "label")
+    r = metrics.threshold_metrics(scored, []).first()
+    return float(r["f1"]) if r is not None else 0.0
+
+
+def tune_models(spark: SparkSession, train: DataFrame, work: str, families=FAMILIES, n_trials: int = 5,
+                seed: int = 42, log: RunLog | None = None, parallelism: int = 8) -> tuple[DataFrame, dict]:
+    """Random search per family on a stratified subsample, scored by validation F1.
+
+    The fit/validation holdout is computed once and written, then every trial
+    reads it. Trials are independent Spark jobs and run concurrently.
+    Returns (one row per family and trial, best parameters per family).
+    """
+    families = _checked(families)
+    fit_rows, val_rows = _tuning_rows(spark, train, work, seed)
+    n_fit = fit_rows.count()
+    jobs = [(fam, k, params) for fam in families for k, params in enumerate(_draws(fam, n_trials, seed))]
 
     def run_trial(job):
         fam, k, params = job
-        fitted = models.fit(fam, fit_rows, params, seed=seed, n_rows=n_fit)
-        scored = fitted.score(val_rows, keep=[KEY, LABEL]).withColumnRenamed(LABEL, "label")
-        r = metrics.threshold_metrics(scored, []).first()
-        return fam, k, params, float(r["f1"]) if r is not None else 0.0
+        return fam, k, params, _validation_f1(fam, params, fit_rows, n_fit, val_rows, seed)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(run_trial, jobs))
@@ -105,6 +117,49 @@ def tune_models(spark: SparkSession, train: DataFrame, work: str, families=FAMIL
     return out, best
 
 
+# One in so many rows is fitted on in each round of an elimination, by as many trials.
+ROUNDS = (9, 3, 1)
+
+
+def tune_by_elimination(spark: SparkSession, train: DataFrame, work: str, families=FAMILIES, rounds=ROUNDS,
+                        seed: int = 42, log: RunLog | None = None, parallelism: int = 8) -> tuple[DataFrame, dict]:
+    """Random search that gives more rows only to the settings that did best on fewer.
+
+    A round with number r in ``rounds`` fits r trials per family on one in r of the fit rows of
+    each class; those of an earlier round are among them. The best go on, ties to the lower
+    trial, so all rounds together fit on ``len(rounds)`` times the fit rows. Every trial is
+    scored on all validation rows.
+    Returns (one row per family, round and trial fitted; best parameters per family).
+    """
+    families = _checked(families)
+    fit_rows, val_rows = _tuning_rows(spark, train, work, seed)
+    params = {(fam, k): p for fam in families for k, p in enumerate(_draws(fam, rounds[0], seed))}
+    left, rows = list(params), []
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for number, (parts, goes_on) in enumerate(zip(rounds, [*rounds[1:], 1]), 1):
+            sample = written(sampling.one_in(fit_rows, parts, seed), "tuning-round") if parts > 1 else fit_rows
+            n = sample.count()
+            scores = dict(zip(left, pool.map(lambda t: _validation_f1(t[0], params[t], sample, n, val_rows, seed), left)))
+            kept = {t for fam in families
+                    for t in sorted((t for t in left if t[0] == fam), key=lambda t: (-scores[t], t[1]))[:goes_on]}
+            rows += [(fam, number, k, models.params_as_text(params[fam, k]), n, scores[fam, k], (fam, k) in kept) for fam, k in left]
+            left = [t for t in left if t in kept]
+    best = {fam: params[fam, k] for fam, k in left}
+    if log:
+        for fam in families:
+            study, runs = log.start(f"{fam}_study"), {}
+            for _, number, k, _, _, f1, _ in [r for r in rows if r[0] == fam]:
+                if k not in runs:
+                    runs[k] = log.start(f"{fam}_trial_{k}", parent=study)
+                    log.log_params(runs[k], params[fam, k])
+                log.log_metrics(runs[k], {"val_f1": f1}, step=number)
+            log.log_params(study, best[fam])
+            log.log_metrics(study, {"best_val_f1": scores[next(t for t in left if t[0] == fam)]})
+    out = spark.createDataFrame(rows, "family string, round int, trial int, params map<string,string>, rows bigint, "
+                                      "val_f1 double, kept boolean")
+    return out, best
+
+
 def write_best_params(spark: SparkSession, best: dict, path: str) -> None:
     """Best parameters per family, as logged text."""
     spark.createDataFrame([(f, models.params_as_text(v)) for f, v in best.items()],
@@ -201,9 +256,9 @@ def register_candidate(spark: SparkSession, manifest: DataFrame, versions: DataF
                                "event_id bigint, name string, version bigint, run_id string, stage string, "
                                "changed_at timestamp")
     ev.write.mode("overwrite").parquet(os.path.join(work, "events"))
-    written = spark.read.parquet(os.path.join(work, "events"))
+    stored = spark.read.parquet(os.path.join(work, "events"))
     # The report is derived from what was written, not from the intent.
-    done = written.where(F.col("stage") == "Production").count() > 0
+    done = stored.where(F.col("stage") == "Production").count() > 0
     outcome = f"version {new_version} goes to Production" if promoted else "the Production version stays"
     against = ("there is no Production model with this metric" if inc_m is None else
                f"Production has {inc_m:.6f}, a gain of {cand_m - inc_m:+.6f} where {min_delta:+.6f} is needed")

@@ -4,9 +4,12 @@ registry here are made up for the test."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from cardwise.plans.training import TrainingRun
+from cardwise.operators import models, sampling
+from cardwise.plans.tracking_log import RunLog
+from cardwise.plans.training import TrainingRun, tune_by_elimination
 
 TXN = ", ".join(["id long"] + [f"V{i} double" for i in range(1, 29)] + ["Amount double", "Class int"])
 EV = "event_id long, name string, version long, run_id string, stage string, changed_at timestamp"
@@ -74,3 +77,30 @@ def test_invalid_raw_input_stops_at_ingest(spark, tmp_path):
         assert run.ran == []
         return
     raise AssertionError("an invalid table must stop the run")
+
+
+def test_elimination_gives_more_rows_to_the_best_trials(spark, tmp_path):
+    families = ["logistic_regression"]
+    log = RunLog("m", "ex-1")
+    rows, best = tune_by_elimination(spark, _raw(spark), str(tmp_path), families, log=log)
+    rounds = {n: {r["trial"]: r for r in rows.where(F.col("round") == n).collect()} for n in (1, 2, 3)}
+    assert [len(r) for r in rounds.values()] == [9, 3, 1]
+    hold = spark.read.parquet(f"{tmp_path}/holdout").where("part = 'fit'")
+    sizes = [r["count"] for r in hold.groupBy("Class").count().collect()]
+    for n, parts, kept in [(1, 9, 3), (2, 3, 1), (3, 1, 1)]:
+        own = rounds[n]
+        assert {r["rows"] for r in own.values()} == {sum(-(-s // parts) for s in sizes)}
+        ranking = sorted(own, key=lambda k: (-own[k]["val_f1"], k))
+        assert {k for k in own if own[k]["kept"]} == set(ranking[:kept])
+        if n < 3:
+            assert set(rounds[n + 1]) == set(ranking[:kept])
+            assert all(rounds[n + 1][k]["params"] == own[k]["params"] for k in ranking[:kept])
+    last = next(iter(rounds[3].values()))
+    assert models.params_as_text(best[families[0]]) == last["params"]
+    samples = [{r["id"] for r in sampling.one_in(hold, parts).collect()} for parts in (9, 3, 1)]
+    assert samples[0] < samples[1] < samples[2]
+    assert len(log.runs) == 10 and len([m for m in log.metrics if m[1] == "val_f1"]) == 13
+    with pytest.raises(ValueError):
+        tune_by_elimination(spark, _raw(spark), str(tmp_path), [])
+    with pytest.raises(models.UnknownModelError):
+        tune_by_elimination(spark, _raw(spark), str(tmp_path), ["forest"])
