@@ -185,3 +185,58 @@ def count_quotes(batches):
             n, quotes, last = n + len(found), int(after[-1]), [int(b[-1]) for b in begun]
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (numbers, before, after, *begun))],
                                              [*part.schema.names, "n", "before", "after", "even", "odd"])
+
+
+def resampled_differences(resamples: int, seed: int):
+    """A function from the counted rows of one name to its metrics' differences between two versions
+    and their 95 % intervals over resamples. ``parts`` are pairs of a fraud and another row, times two."""
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["fraud", "champion", "challenger", "size"])
+        rows, parts, fraud, champion, challenger = (
+            cells[c].to_numpy(dtype="float64") for c in ("rows", "parts", "fraud", "champion", "challenger"))
+        n, frauds = rows.sum(), rows @ fraud
+        both = 0 < frauds < n
+        area = parts @ fraud / (2 * frauds * (n - frauds)) if both else np.nan
+        mean = parts / rows / 2 / np.where(fraud == 1, n - frauds, frauds) if both else parts * np.nan
+
+        def f1(counts, called):
+            found = counts @ (called * fraud)
+            return np.divide(2 * found, counts @ called + counts @ fraud, out=np.zeros(len(counts)), where=found > 0)
+
+        def differences(counts):
+            p = counts @ fraud
+            q = counts.sum(axis=1) - p
+            with np.errstate(divide="ignore", invalid="ignore"):
+                areas = counts @ (mean * fraud) / p + counts @ (mean * (1 - fraud)) / q - area
+            return np.stack([f1(counts, challenger) - f1(counts, champion), np.where((p > 0) & (q > 0), areas, np.nan)])
+
+        draw = np.random.default_rng(seed)
+        drawn = np.concatenate([differences(draw.multinomial(int(n), rows / n, size=min(500, resamples - at)).astype("float64"))
+                                for at in range(0, resamples, 500)], axis=1)
+        out = []
+        for metric, delta, values in zip(["f1", "roc_auc"], [differences(rows[None, :])[0, 0], area], drawn):
+            values = values[~np.isnan(values)]
+            lower, upper = np.quantile(values, [0.025, 0.975]) if len(values) else (np.nan, np.nan)
+            verdict = "better" if lower > 0 else "worse" if upper < 0 else "open"
+            out.append((cells["name"].iloc[0], metric, *(None if np.isnan(v) else float(v) for v in (delta, lower, upper)), verdict))
+        return pd.DataFrame(out, columns=["name", "metric", "delta", "lower", "upper", "verdict"])
+    return run
+
+
+def pool_ranges(batches):
+    """Ranges of scores, sorted by model and score, pooled until the share of frauds rises from each
+    to the next. Only the ranges of one model that may still be pooled are kept in memory."""
+    columns = ["model", "low", "high", "rows", "frauds", "total"]
+    model, kept = None, []
+    for batch in batches:
+        done = []
+        for of, low, high, rows, frauds, total in zip(*(batch[c].tolist() for c in columns)):
+            if of != model:
+                done += [(model, *k) for k in kept]
+                model, kept = of, []
+            while kept and kept[-1][3] * rows >= frauds * kept[-1][2]:
+                low, _, n, p, t = kept.pop()
+                rows, frauds, total = rows + n, frauds + p, total + t
+            kept.append((low, high, rows, frauds, total))
+        yield pd.DataFrame(done, columns=columns)
+    yield pd.DataFrame([(model, *k) for k in kept], columns=columns)

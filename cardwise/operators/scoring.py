@@ -10,6 +10,7 @@ whole-stage codegen with no join and no Python in the tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,15 +86,15 @@ def _inputs() -> list[Column]:
     return [F.col(c).alias(f"_x{i}") for i, c in enumerate(FEATURES)]
 
 
-def _pair_probability() -> Column:
-    """The probability that the form parameters ``_f`` give the inputs of the same row;
+def _pair_probability(form: str = "_f") -> Column:
+    """The probability that the parameters in column ``form`` give the inputs of the same row;
     NULL without a form."""
-    z = F.col("_f.b")
+    z = F.col(f"{form}.b")
     for i, c in enumerate(FEATURES):
         x = F.col(f"_x{i}")
         if c == AMOUNT:
-            x = F.when(F.col("_f.mean").isNull(), x).otherwise((x - F.col("_f.mean")) / F.col("_f.scale"))
-        z = z + F.coalesce(F.col("_f.w")[i] * x, F.lit(0.0))
+            x = F.when(F.col(f"{form}.mean").isNull(), x).otherwise((x - F.col(f"{form}.mean")) / F.col(f"{form}.scale"))
+        z = z + F.coalesce(F.col(f"{form}.w")[i] * x, F.lit(0.0))
     return sigmoid(z)
 
 
@@ -116,6 +117,20 @@ def score_with_forms(rows: DataFrame, forms: list[LinearForm], keep: list[str])
     return pairs.select(F.inline(F.array(out)))
 
 
+def score_rivals(rows: DataFrame, rivals: list[tuple[LinearForm, LinearForm]], keep: list[str]) -> DataFrame:
+    """One output row per (input row, pair of forms of one name): name, kept columns, and the
+    probabilities ``champion`` and ``challenger``."""
+    if not rivals:
+        none = F.lit(None).cast("double")
+        return rows.select(F.lit(None).cast("string").alias("name"), *keep, none.alias("champion"),
+                           none.alias("challenger")).where(F.lit(False))
+    forms = F.array(*[F.struct(_form_params(a).alias("a"), _form_params(b).alias("b")) for a, b in rivals])
+    pairs = rows.select(*keep, *_inputs(), F.explode(forms).alias("_f"))
+    out = F.struct(F.col("_f.a.name").alias("name"), *[F.col(k) for k in keep],
+                   _pair_probability("_f.a").alias("champion"), _pair_probability("_f.b").alias("challenger"))
+    return pairs.select(F.inline(F.array(out)))
+
+
 def score_as_served(rows: DataFrame, timeline: DataFrame, names: list[str], forms: list[LinearForm],
                     at: str, keep: list[str]) -> DataFrame:
     """Each row once per registered name, scored with the version that served the name
@@ -159,6 +174,32 @@ def batch_score(txns: DataFrame, forms: list, key: str = "id") -> DataFrame:
                          (F.col("probability") >= 0.5).cast("int").alias("label"))
 
 
+def flag_reasons(txns: DataFrame, forms: list[LinearForm], top: int = 3, key: str = "id") -> DataFrame:
+    """Why rows are flagged: for each form and each row with probability ≥ 0.5, the ``top`` features
+    that raised its log-odds most above the mean of all scored rows, in order.
+
+    A feature's contribution is its weight times the distance of its value from the mean; ties
+    keep the training order. Rows with finite features are scored, repeated ones each time.
+    """
+    # One condition per column: the optimizer multiplies out what it knows of several at once.
+    finite = reduce(Column.__and__, [F.abs(c) < float("inf") for c in FEATURES])
+    rows = txns.where(complete_rows(txns) & finite)
+    means = rows.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
+    if not forms or means[0] is None:
+        forms, means = [], dict.fromkeys(FEATURES, 0.0)
+    scored = score_with_forms(rows, forms, [key, *FEATURES]).where("probability >= 0.5")
+    # The amount's mean falls out of the difference of two standardised values, its scale does not.
+    slope, mean, names = F.array(*[F.lit(0.0)] * len(FEATURES)), F.array(*[F.lit(means[c]) for c in FEATURES]), F.array(*map(F.lit, FEATURES))
+    for f in forms:
+        own = [f.weights.get(c, 0.0) / (f.scale if c == AMOUNT and f.mean is not None else 1.0) for c in FEATURES]
+        slope = F.when((F.col("name") == f.name) & (F.col("version") == f.version), F.array(*map(F.lit, own))).otherwise(slope)
+    parts = F.transform(F.array(*FEATURES), lambda x, i: F.struct((F.get("_slope", i) * (F.get(mean, i) - x)).alias("less"), i.alias("place")))
+    ranked = scored.withColumn("_slope", slope).select(
+        "name", "version", key, "probability", F.posexplode(F.slice(F.array_sort(parts), 1, top)).alias("_at", "_part"))
+    return ranked.select("name", "version", key, "probability", (F.col("_at") + 1).alias("rank"),
+                         F.get(names, F.col("_part.place")).alias("feature"), (F.lit(0.0) - F.col("_part.less")).alias("contribution"))
+
+
 def _evaluate(rows: DataFrame, forms: list[LinearForm], label: str) -> DataFrame:
     from cardwise.operators.metrics import metric_bundle
     scored = score_with_forms(rows, forms, [label]).select(
@@ -173,21 +214,28 @@ def version_backtest(rows: DataFrame, forms: list[LinearForm], label: str = "Cla
     return _evaluate(rows, forms, label)
 
 
+def rivals(forms: list[LinearForm], production: DataFrame) -> list[tuple[LinearForm, LinearForm]]:
+    """Per name: the forms of its Production version and of its highest other version. Names
+    without both are left out."""
+    by_name: dict[str, dict[int, LinearForm]] = {}
+    for f in forms:
+        by_name.setdefault(f.name, {})[f.version] = f
+    found = []
+    for r in production.orderBy("name").collect():
+        have = by_name.get(r["name"], {})
+        others = [v for v in have if v != r["version"]]
+        if r["version"] in have and others:
+            found.append((have[r["version"]], have[max(others)]))
+    return found
+
+
 def champion_challenger(rows: DataFrame, forms: list[LinearForm], production: DataFrame,
                         label: str = "Class") -> DataFrame:
     """Per name: the Production version against the highest other version with
     a scoring form, both evaluated on the same rows."""
-    prod = {r["name"]: r["version"] for r in production.collect()}
-    by_name: dict[str, dict[int, LinearForm]] = {}
-    for f in forms:
-        by_name.setdefault(f.name, {})[f.version] = f
-    pairs, chosen = [], []
-    for name, champ in sorted(prod.items()):
-        have = by_name.get(name, {})
-        others = [v for v in have if v != champ]
-        if champ in have and others:
-            pairs.append((name, int(champ), max(others)))
-            chosen += [have[champ], have[max(others)]]
+    found = rivals(forms, production)
+    pairs = [(a.name, a.version, b.version) for a, b in found]
+    chosen = [f for pair in found for f in pair]
     spark = rows.sparkSession
     ev = _evaluate(rows, chosen, label)
     p = spark.createDataFrame(pairs, "name string, champion_version bigint, challenger_version bigint")

@@ -13,6 +13,7 @@ from cardwise.operators import registry
 from cardwise.operators import requests as rq
 from cardwise.operators.validate import ValidationError
 from cardwise.plans import ingest
+from cardwise.plans.growing_profile import GrowingProfile
 from cardwise.plans.reports import CHAMPION, champion_form, promotion_decisions
 from cardwise.session import scratch_path
 from cardwise.sources.csv_lines import csv_scan
@@ -34,6 +35,13 @@ def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         return ingest.csv_report(lines)[1]
 
 
+def profile_of_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile after each CSV file, from figures that are kept per file."""
+    table = GrowingProfile(spark, scratch_path(spark, "profile"))
+    table.add(read_table(spark, tables_dir, "csv_lines"))
+    return table.history()
+
+
 def transaction_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job on card_txns (documents, then snapshot, when valid)."""
     raw = read_table(spark, tables_dir, "card_txns")

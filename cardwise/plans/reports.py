@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import metrics, monitoring, profile, registry, requests, scoring, tracking, validate
+from cardwise.operators import calibration, metrics, monitoring, profile, registry, requests, scoring, tracking, validate
 from cardwise.plans.forms import load_forms, production_forms
 from cardwise.schema import FEATURES, KEY, LABEL
 from cardwise.session import written
@@ -109,6 +109,10 @@ def run_average_precision_binned(spark, d):
     return metrics.average_precision(_t(spark, d, "predictions"), ["run_id"], exact=False)
 
 
+def run_calibration(spark, d):
+    return calibration.calibrated_scores(_t(spark, d, "predictions"))
+
+
 # Run tracker.
 
 def current_run_metrics(spark, d):
@@ -216,6 +220,13 @@ def production_batch_score(spark, d, registry_dir=None):
     return scoring.batch_score(_t(spark, d, "card_txns"), production_forms(spark, registry_dir or d))
 
 
+def reasons_of_flags(spark, d):
+    """The features that raised the score of every transaction that a Production version flags. Boosted
+    trees have no contributions that add up by feature, so their versions are left out."""
+    forms = [f for f in production_forms(spark, d) if isinstance(f, scoring.LinearForm)]
+    return scoring.flag_reasons(_t(spark, d, "card_txns"), forms)
+
+
 def champion_form(spark, registry_dir, name=CHAMPION):
     return next(iter(production_forms(spark, registry_dir, name)), None)
 
