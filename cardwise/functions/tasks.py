@@ -47,35 +47,40 @@ def serving_timeline(pdf: pd.DataFrame) -> pd.DataFrame:
                          "to_ts": pd.Series([o[2] for o in out], dtype="datetime64[ns]")})
 
 
-def pair_comoments(columns: list[str], means: list[float]):
+def pair_comoments(columns: list[str], means: list[float], with_last: bool = False):
     """A mapInPandas function emitting, once per task, the pairwise-complete
     co-moments of every column pair (a ≤ b): n, Σx, Σy, Σx², Σy², Σxy, all
     taken around the global means so that no precision is lost to large
-    offsets (ids, amounts), and the range of either column over the shared rows."""
+    offsets (ids, amounts), and the range of either column over the shared rows.
+    ``with_last`` leaves it at the pairs with the last column."""
     k = len(columns)
     mu = np.asarray(means, dtype="float64")
-    iu = np.triu_indices(k)
+    second = np.array([k - 1]) if with_last else np.arange(k)
+    pairs = np.nonzero(np.arange(k)[:, None] <= second)
 
     def run(batches):
-        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
-        n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k)); sxy = np.zeros((k, k))
+        sums = np.zeros((6, k, len(second)))
+        # Of the second columns over rows with each column, and the other way round.
+        low_y, high_y = np.full((k, len(second)), np.inf), np.full((k, len(second)), -np.inf)
+        low_x, high_x = (low_y.copy(), high_y.copy()) if with_last else (low_y.T, high_y.T)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
             m = ~np.isnan(x)
             x0 = np.where(m, x - mu, 0.0)
             mf = m.astype("float64")
-            n += mf.T @ mf
-            sx += x0.T @ mf
-            sxx += (x0 * x0).T @ mf
-            sxy += x0.T @ x0
-            for j in range(k):
-                shared = x[m[:, j]]
-                low[:, j] = np.fmin(low[:, j], np.fmin.reduce(shared, axis=0, initial=np.inf))
-                high[:, j] = np.fmax(high[:, j], np.fmax.reduce(shared, axis=0, initial=-np.inf))
-        yield pd.DataFrame({"a": iu[0].astype("int32"), "b": iu[1].astype("int32"),
-                            "n": n[iu], "sx": sx[iu], "sy": sx.T[iu], "sxx": sxx[iu],
-                            "syy": sxx.T[iu], "sxy": sxy[iu],
-                            "low_x": low[iu], "high_x": high[iu], "low_y": low.T[iu], "high_y": high.T[iu]})
+            y0, my = x0[:, second], mf[:, second]
+            sums += np.stack([mf.T @ my, x0.T @ my, mf.T @ y0, (x0 * x0).T @ my, mf.T @ (y0 * y0), x0.T @ y0])
+            for i in range(k):
+                shared = x[m[:, i]][:, second]
+                low_y[i] = np.fmin(low_y[i], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high_y[i] = np.fmax(high_y[i], np.fmax.reduce(shared, axis=0, initial=-np.inf))
+            if with_last:
+                shared = x[m[:, -1]]
+                low_x[:, 0] = np.fmin(low_x[:, 0], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high_x[:, 0] = np.fmax(high_x[:, 0], np.fmax.reduce(shared, axis=0, initial=-np.inf))
+        found = dict(zip(["n", "sx", "sy", "sxx", "syy", "sxy"], sums), low_x=low_x, high_x=high_x, low_y=low_y, high_y=high_y)
+        yield pd.DataFrame({"a": pairs[0].astype("int32"), "b": second[pairs[1]].astype("int32"),
+                            **{name: values[pairs] for name, values in found.items()}})
     return run
 
 

@@ -147,8 +147,9 @@ def _numeric_view(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.when(~missing_expr(df, c), F.col(f"`{c}`").cast("double")).alias(c) for c in columns])
 
 
-def _pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Long (col_a, col_b, r) over every ordered pair of ``cols``.
+def _pairwise_corr(df: DataFrame, cols: list[str], with_last: bool = False) -> DataFrame:
+    """Long (col_a, col_b, r) over every pair of ``cols`` in their order, or only those
+    with the last one.
 
     One pass computes the column means; a second pass has every task reduce its
     rows to the co-moment matrices of all pairs with numpy (matrix products
@@ -161,7 +162,7 @@ def _pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
     ranges = ["low_x", "high_x", "low_y", "high_y"]
     schema = "a int, b int, n double, sx double, sy double, sxx double, syy double, sxy double, " + \
         ", ".join(f"{c} double" for c in ranges)
-    parts = num.mapInPandas(tasks.pair_comoments(cols, means), schema)
+    parts = num.mapInPandas(tasks.pair_comoments(cols, means, with_last), schema)
     sums = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
                                        *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in ranges])
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
@@ -171,25 +172,25 @@ def _pairwise_corr(df: DataFrame, cols: list[str]) -> DataFrame:
                & (cxx > 0) & (cyy > 0),
                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy))))
     names = F.array(*[F.lit(c) for c in cols])
-    upper = sums.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
-                        F.element_at(names, F.col("b") + 1).alias("col_b"),
-                        F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r).alias("r"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    return upper.unionByName(lower)
+    return sums.select(F.element_at(names, F.col("a") + 1).alias("col_a"),
+                       F.element_at(names, F.col("b") + 1).alias("col_b"),
+                       F.when(F.col("a") == F.col("b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r).alias("r"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson r of every ordered column pair over pairwise-complete rows."""
     cols = columns or [KEY] + FEATURES + [LABEL]
-    return _pairwise_corr(df, [c for c in cols if c in df.columns])
+    upper = _pairwise_corr(df, [c for c in cols if c in df.columns])
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def target_correlation_topk(df: DataFrame, k: int = 10, label: str = LABEL,
                             columns: list[str] | None = None, threshold: float = 0.2) -> DataFrame:
     """Columns ranked by |r| with the label, NULL last, ties by name; top k."""
     cols = columns or [c for c in [KEY] + FEATURES if c in df.columns]
-    pairs = _pairwise_corr(df, cols + [label])
+    pairs = _pairwise_corr(df, [c for c in cols if c != label] + [label], with_last=True)
     long = pairs.where((F.col("col_b") == label) & (F.col("col_a") != label)).select(
         F.col("col_a").alias("column_name"), F.abs("r").alias("abs_corr"))
     order = [F.col("abs_corr").desc_nulls_last(), F.col("column_name").asc()]
