@@ -6,7 +6,8 @@ which label and predictions. The area under the ROC curve is a mean over pairs o
 another row, so each row is given its part in the difference: the mean over its pairs. Rows of
 nearly equal part are counted together, which leaves a few thousand counts per model at any
 size of table, and resamples draw these counts. What this leaves out of the area, how the two
-drawn classes act together, shrinks with the number of rows.
+drawn classes act together, shrinks with the number of rows; with only about ten frauds the
+interval of the area can be noticeably off.
 """
 
 from __future__ import annotations
