@@ -30,7 +30,7 @@ from cardwise.llm.tables import parts, staged, text_bytes
 FOLDS = 7
 HELD_OUT = 2                # this fold is scored only
 TUNING = 3                  # this one is held out of the counts while the mixture is learned
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 750_000
 SHARD_KEYS = 2_000_000
 _GOLDEN, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _NEVER = -99
