@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.tables import parts, staged, text_bytes
+from cardwise.llm.tables import parts, staged, staged_once, text_bytes
 
 FOLDS = 7
 HELD_OUT = 2                # this fold is scored only
@@ -214,7 +214,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     tokens = sum(n for fold, n in sizes.items() if fold != HELD_OUT)
     bits = max(0, int(sum(sizes.values()) * 0.7 / SHARD_KEYS)).bit_length()
     asked = blocks.mapInArrow(_ask(bits), "shard bigint, block bigint, fold int, keys binary, counts binary")
-    answers = staged(asked.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA), "lm-answers")
+    answers = staged_once(asked.groupBy("shard").applyInArrow(_answer, _ANSWER_SCHEMA), "lm-answers")
     types = answers.groupBy("shard").agg(F.max("types").alias("types")).agg(F.sum("types")).first()[0] or 0
     even = 1 / (types + 1)
 

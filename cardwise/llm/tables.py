@@ -27,6 +27,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``staged`` for a ``df`` that nothing else computes: its shuffle files are removed as soon as it
+    is written, instead of when the JVM next collects garbage, so they don't add to those of later steps."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return staged(df, purpose)
+    finally:
+        conf.set(setting, before)
+
+
 def with_fields(df: DataFrame, fields: str) -> StructType:
     """The schema of ``df`` followed by ``fields`` (DDL)."""
     return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cardwise.llm import lm_scoring, mixing, packing, quality, token_counts
+from cardwise.llm import lm_scoring, mixing, packing, quality, tables, token_counts
 from cardwise.llm.tokens import TOKENIZER, WordIds
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -131,6 +131,24 @@ def test_scores(spark, odd):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)   # pairs help on texts not learned from
 
 
+def test_requests_leave_no_shuffle_files(spark, odd, monkeypatch):
+    """Requests for counts are the largest shuffle; later steps need its disk space."""
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.length())) if name.startswith("shuffle")}
+
+    def watched(df, purpose):
+        before = shuffles()
+        rows = tables.staged_once(df, purpose)
+        left.append(shuffles() - before)
+        return rows
+
+    left = []
+    monkeypatch.setattr(lm_scoring, "staged_once", watched)
+    assert lm_scoring.score_documents(_docs(spark, odd)).count() == len(odd)
+    assert left == [set()]
+
+
 def test_totals_of_very_frequent_words():
     """Three blocks that have a word 3 billion times each, one of them held out for tuning."""
     key, seen = (lm_scoring._packed(np.array([x], t)) for x, t in ((8, np.uint64), (3_000_000_000, np.uint32)))
