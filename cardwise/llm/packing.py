@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.tables import parts, staged, text_bytes
+from cardwise.llm.tables import parts, staged
 from cardwise.llm.tokens import TOKENIZER, word_ids
 
 SEQUENCE_TOKENS = 2048
@@ -72,8 +72,8 @@ def pieces(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, tokenizer: s
         encoder = word_ids(tokenizer)
         for batch in parts(batches, PART_BYTES):
             rows, found = [], []
-            for row, text in enumerate(text_bytes(batch.column("text"))):
-                ids = np.append(encoder.encode(text), np.uint32(END)).astype("<u4")
+            for row, own in enumerate(encoder.encode_all(batch.column("text"))):
+                ids = np.append(own, np.uint32(END)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), sequence_tokens)):
                     own = ids[start:start + sequence_tokens]
                     rows.append((row, piece, start, len(own), zlib.crc32(own.tobytes())))

@@ -65,6 +65,13 @@ def test_word_ids_equal_the_tokenizer():
         assert WordIds(PATH, control=False).encode(text.encode()).tolist() == escaped.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_encoded_at_once_have_the_ids_of_each():
+    texts = [None, "", " a  b\x0bCaf\u00c9! ", "\x1cx\x85y\u00a0z", "one<|endoftext|>two", "a b a", "  "]
+    for column in (pa.array(texts), pa.array(texts).slice(2), pa.array([], "string")):
+        found, encoder = WordIds(PATH, most=3).encode_all(column), WordIds(PATH)
+        assert [x.tolist() for x in found] == [encoder.encode(x).tolist() for x in tables.text_bytes(column)]
+
+
 def test_packing_fills_sequences_without_gaps(spark, odd):
     rows = packing.pack(_docs(spark, odd), sequence_tokens=64, group_pieces=5000).collect()
     whole = Counter()
