@@ -31,7 +31,8 @@ FOLDS = 7
 HELD_OUT = 2                # this fold is scored only
 TUNING = 3                  # this one is held out of the counts while the mixture is learned
 BLOCK_TOKENS = 750_000
-SHARD_KEYS = 2_000_000
+SLICE_BYTES = 4 << 20        # of text that a task holds as Python objects
+SHARD_KEYS = 1_000_000
 _GOLDEN, _ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _NEVER = -99
 
@@ -78,7 +79,7 @@ _BLOCK_SCHEMA = ("block bigint, fold int, tokens bigint, ids array<bigint>, size
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = count(TaskContext.get().partitionId() << 24)
     blocks: dict[int, _Block] = defaultdict(_Block)
-    for batch in parts(batches):
+    for batch in parts(batches, SLICE_BYTES):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text"))):
             rest = zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS
             fold = rest if rest in (HELD_OUT, TUNING) else 0
@@ -117,22 +118,27 @@ class _Pairs:
         return pairs[self.pair], words[self.before], words[self.words]
 
 
+def _requests(row: dict, bits: int) -> pa.RecordBatch:
+    """What a block asks of each shard, with its own counts."""
+    pairs = _Pairs(row["tokens"], row["words"], row["vocabulary"])
+    counts = pairs.counts() * np.uint32(row["fold"] != HELD_OUT)
+    shards = (pairs.keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(counts), np.int64)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    ends = np.append(starts[1:], len(shards))
+    n = len(starts)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards[starts]), pa.array([row["block"]] * n), pa.array([row["fold"]] * n, pa.int32()),
+         pa.array([_packed(np.diff(pairs.keys[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
+         pa.array([_packed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())],
+        ["shard", "block", "fold", "keys", "counts"])
+
+
 def _ask(bits: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One block at a time is held as Python objects, and none of its arrays outlive its requests.
         for batch in batches:
-            for row in batch.to_pylist():
-                pairs = _Pairs(row["tokens"], row["words"], row["vocabulary"])
-                counts = pairs.counts() * np.uint32(row["fold"] != HELD_OUT)
-                shards = (pairs.keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(counts), np.int64)
-                starts = np.flatnonzero(np.diff(shards, prepend=-1))
-                ends = np.append(starts[1:], len(shards))
-                steps = [np.diff(pairs.keys[a:b], prepend=np.uint64(0)) for a, b in zip(starts, ends)]
-                n = len(starts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shards[starts]), pa.array([row["block"]] * n), pa.array([row["fold"]] * n, pa.int32()),
-                     pa.array(list(map(_packed, steps)), pa.binary()),
-                     pa.array([_packed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())],
-                    ["shard", "block", "fold", "keys", "counts"])
+            for at in range(batch.num_rows):
+                yield _requests(batch.slice(at, 1).to_pylist()[0], bits)
     return ask
 
 
@@ -142,19 +148,33 @@ _ANSWER_SCHEMA = "shard bigint, block bigint, fold int, totals binary, kept bina
 def _answer(requests: pa.Table) -> pa.Table:
     """Totals of one shard's keys in 64 bits, for each block in its own order; ``kept`` leaves the
     tuning fold out. ``types`` is the number of distinct training words in the shard."""
-    keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in requests["keys"].to_pylist()]
-    counts = [_unpacked(x, np.uint32) for x in requests["counts"].to_pylist()]
-    folds = requests["fold"].to_pylist()
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.uint64)
-    kept = totals - np.bincount(place, np.concatenate([c * np.uint32(f == TUNING) for c, f in zip(counts, folds)]),
-                                len(distinct)).astype(np.uint64)
-    own = np.split(place, np.cumsum([len(k) for k in keys])[:-1])
-    types = int(((distinct & np.uint64(1) == 0) & (totals > 0)).sum())
-    return pa.table([requests["shard"], requests["block"], requests["fold"],
-                     pa.array([_packed(totals[x]) for x in own], pa.binary()),
-                     pa.array([_packed(kept[x]) if f == TUNING else None for x, f in zip(own, folds)], pa.binary()),
-                     pa.array([types] * len(own), pa.int64())],
+    tuned = np.array([f == TUNING for f in requests["fold"].to_pylist()])
+    ends = np.cumsum([len(x.as_buffer()) // 4 for x in requests["counts"]])
+    starts = np.append(0, ends[:-1])
+    # All blocks' numbers lie in one array each, since copies of them are most of the task's memory.
+    keys, counts = np.empty(ends[-1], np.uint64), np.empty(ends[-1], np.uint32)
+    for a, b, key, seen in zip(starts, ends, requests["keys"], requests["counts"]):
+        np.cumsum(_unpacked(key.as_buffer(), np.uint64), out=keys[a:b])
+        counts[a:b] = _unpacked(seen.as_buffer(), np.uint32)
+    order = np.argsort(keys).astype(np.uint32)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    is_word = keys[first] & np.uint64(1) == 0
+    del keys
+    times = np.diff(first, append=len(order))
+
+    def summed(wanted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        sums = np.add.reduceat(counts[order], first, dtype=np.uint64)
+        each = np.empty(len(order), np.uint64)
+        each[order] = np.repeat(sums, times)
+        return pa.array([_packed(each[a:b]) if w else None for a, b, w in zip(starts, ends, wanted)], pa.binary()), sums
+
+    totals, sums = summed(np.ones(len(ends), bool))
+    types = int((is_word & (sums > 0)).sum())
+    del sums
+    counts[np.repeat(tuned, ends - starts)] = 0
+    kept = summed(tuned)[0] if tuned.any() else pa.nulls(len(ends), pa.binary())
+    return pa.table([requests["shard"], requests["block"], requests["fold"], totals, kept, pa.array([types] * len(ends), pa.int64())],
                     names=["shard", "block", "fold", "totals", "kept", "types"])
 
 

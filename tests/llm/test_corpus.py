@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -199,3 +200,22 @@ def test_empty_tables(spark):
     assert mixing.mixed_words(none).count() == mixing.mix(none).count() == packing.pack(none).count() == 0
     assert token_counts.context_limits(none).count() == lm_scoring.score_documents(none).count() == 0
     assert quality.keep_good(none, labels).count() == 0
+
+
+def _most_memory(block_rows):
+    tracemalloc.start()
+    try:
+        for _ in lm_scoring._ask(3)(iter([block_rows])):
+            pass
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_asking_for_counts_holds_one_block_at_a_time():
+    block = lm_scoring._Block()
+    for i in range(200):
+        block.add(i, " ".join(f"w{i * j % 5003}" for j in range(500)).encode())
+    row = block.row(0, 0)
+    several = pa.Table.from_batches([row] * 8).combine_chunks().to_batches()[0]
+    assert _most_memory(several) < 1.2 * _most_memory(row)
